@@ -108,6 +108,8 @@ def stat_expr(c: Column, stat: str, ordk: Column) -> Column:
         return F.avg(c)
     if stat == "std":
         return F.stddev_samp(c)
+    if stat == "std_int":
+        return integer_std(c)
     if stat == "min":
         return F.min(c)
     if stat == "max":
@@ -129,6 +131,20 @@ def stat_expr(c: Column, stat: str, ordk: Column) -> Column:
     raise ValueError(f"unknown statistic {stat!r}")
 
 
+def integer_std(c: Column) -> Column:
+    """Sample standard deviation of integer-valued doubles, from exact DECIMAL sums.
+
+    ``(n * sum(x^2) - sum(x)^2) / (n * (n - 1))`` is exact before the final
+    division and square root, so the result does not depend on row order or on
+    how partial aggregates are merged -- streaming variance can land a hair
+    above an exact step such as 1.0, which quantising turns into a whole step.
+    """
+    d = c.cast("decimal(38,0)")
+    n = F.count(c)
+    num = n.cast("decimal(20,0)") * F.sum(d * d) - F.sum(d) * F.sum(d)
+    return F.when(n >= 2, F.sqrt(num.cast("double") / (n * (n - 1)).cast("double")))
+
+
 def unpivot(df: DataFrame, cols: Sequence[str], keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Columns to (feature, value DOUBLE) rows, keeping ``keep``; ``names`` renames the features."""
     names = list(names or cols)
@@ -154,6 +170,11 @@ def fill_zero_families(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     return panel.na.fill(0.0, subset=cols) if cols else panel
 
 
+def integer_stats(stats: Sequence[str]) -> list[str]:
+    """Use the exact integer standard deviation for tables over integer-valued inputs."""
+    return ["std_int" if s == "std" else s for s in stats]
+
+
 def quantise(df: DataFrame, step: float = 0.01) -> DataFrame:
     return df.withColumn("value", floor_divide(F.col("value"), step))
 
@@ -270,7 +291,8 @@ def baseline_features(
 def numeric_stats(p: DataFrame, spec: PanelSpec, prefix: str, stats: Sequence[str]) -> DataFrame:
     """Quantised statistics of every measure over the rows given (already clustered)."""
     names = [prefix + m for m in spec.measures]
-    return quantise(long_stats(unpivot(with_order(p), spec.measures, [KEY, ORD], names), stats))
+    long = unpivot(with_order(p), spec.measures, [KEY, ORD], names)
+    return quantise(long_stats(long, integer_stats(stats), stats))
 
 
 def categorical_stats(
@@ -307,7 +329,8 @@ def with_diffs(panel: DataFrame, spec: PanelSpec, split_by_day: bool = False) ->
 def diff_stats(p: DataFrame, spec: PanelSpec, prefix: str, stats: Sequence[str], hot_branch: bool = False) -> DataFrame:
     d = with_order(with_diffs(p, spec, hot_branch))
     dcols = ["diff_" + m for m in spec.measures]
-    return quantise(long_stats(unpivot(d, dcols, [KEY, ORD], [prefix + c for c in dcols]), stats))
+    long = unpivot(d, dcols, [KEY, ORD], [prefix + c for c in dcols])
+    return quantise(long_stats(long, integer_stats(stats), stats))
 
 
 def numeric_feature_set(panel: DataFrame, spec: PanelSpec, min_rows: int | None = None) -> DataFrame:
