@@ -56,21 +56,13 @@ def at_last_row(c: Column, ordk: Column) -> Column:
 # --------------------------------------------------------------------------- ranks
 
 
-def average_rank(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    rank_col: str = "avg_rank",
-    count_col: str = "n_values",
-    buckets: int = 1,
-) -> DataFrame:
-    """Attach the average ascending rank of ``value_col`` within each group and the group's non-null count.
+def cumulative_counts(df: DataFrame, group_cols: list[str], value_col: str, buckets: int = 1) -> DataFrame:
+    """Per group and distinct non-null value: ``_cnt`` (rows with it), ``_below`` (rows with smaller values), ``_n``.
 
-    Ties share the mean of their positions (pandas ``rank(method='average')``);
-    NULL values get NULL and are not counted.  Ranks come from a table of counts
-    per distinct value: the partial aggregate merges hot values map-side, and with
-    ``buckets > 1`` each group's distinct values are split into approximate-quantile
-    buckets whose totals become offsets, so no single task sorts a whole group.
+    Built from a count per distinct value, so hot values collapse in the partial
+    aggregate.  With ``buckets > 1`` each group's distinct values are split into
+    approximate-quantile buckets whose totals become exact offsets, so no task
+    orders a whole group; the buckets only affect balance, not the answer.
     """
     v = F.col(value_col)
     counts = df.filter(v.isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -87,25 +79,60 @@ def average_rank(
             *group_cols,
             "_bucket",
             F.coalesce(F.sum("_btot").over(wo), F.lit(0)).alias("_boff"),
-            F.sum("_btot").over(Window.partitionBy(*part)).alias(count_col),
+            F.sum("_btot").over(Window.partitionBy(*part)).alias("_n"),
         )
         counts = counts.join(offsets, group_cols + ["_bucket"])
         inner = part + [F.col("_bucket")]
     else:
-        counts = counts.withColumn("_boff", F.lit(0)).withColumn(
-            count_col, F.sum("_cnt").over(Window.partitionBy(*part))
-        )
+        counts = counts.withColumn("_boff", F.lit(0)).withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*part)))
         inner = part
     wc = Window.partitionBy(*inner).orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
+    return counts.select(
         *group_cols,
         value_col,
-        (F.col("_boff") + F.coalesce(F.sum("_cnt").over(wc), F.lit(0)) + (F.col("_cnt") + 1) / 2.0).alias(rank_col),
-        F.col(count_col),
+        "_cnt",
+        (F.col("_boff") + F.coalesce(F.sum("_cnt").over(wc), F.lit(0))).alias("_below"),
+        "_n",
+    )
+
+
+def average_rank(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    rank_col: str = "avg_rank",
+    count_col: str = "n_values",
+    buckets: int = 1,
+) -> DataFrame:
+    """Attach the average ascending rank of ``value_col`` within each group and the group's non-null count.
+
+    Ties share the mean of their positions (pandas ``rank(method='average')``);
+    NULL values get NULL and are not counted.
+    """
+    cc = cumulative_counts(df, group_cols, value_col, buckets)
+    ranked = cc.select(
+        *group_cols,
+        value_col,
+        (F.col("_below") + (F.col("_cnt") + 1) / 2.0).alias(rank_col),
+        F.col("_n").alias(count_col),
     )
     return df.join(ranked, group_cols + [value_col], "left")
 
 
+def order_statistics(
+    df: DataFrame, group_cols: list[str], value_col: str, positions: dict[str, Column], buckets: int = 1
+) -> DataFrame:
+    """Exact order statistics per group: for each name, the value at 1-based position ``positions[name]``.
+
+    Positions are column expressions of ``_n`` (the group's non-null count), e.g.
+    ``ceil(j * n / 10)`` written in integer arithmetic.  One row per group.
+    """
+    cc = cumulative_counts(df, group_cols, value_col, buckets)
+    reach = F.col("_below") + F.col("_cnt")
+    aggs = [F.min(F.when(reach >= pos, F.col(value_col))).alias(name) for name, pos in positions.items()]
+    return cc.groupBy(*group_cols).agg(F.first("_n").alias("n_values"), *aggs)
+
+
 # --------------------------------------------------------------------------- previous row
 
 

@@ -256,9 +256,9 @@ def _baseline_build(spec: PanelSpec, lag: bool) -> Callable[[DataFrame], DataFra
     def build(p: DataFrame, hot_branch: bool = False) -> DataFrame:
         po = with_order(p)
         keep = [KEY, ORD]
-        m = long_stats(unpivot(po, spec.measures, keep), mstats)
-        c = long_stats(unpivot(po, spec.categorical, keep), cstats)
-        out = m.unionByName(c)
+        out = long_stats(unpivot(po, spec.measures, keep), mstats)
+        if spec.categorical:
+            out = out.unionByName(long_stats(unpivot(po, spec.categorical, keep), cstats))
         if lag:
             v, o = F.col("value"), F.col(ORD)
             g = unpivot(po, spec.measures, keep).groupBy(KEY, "feature").agg(
