@@ -256,7 +256,7 @@ def _baseline_build(spec: PanelSpec, lag: bool) -> Callable[[DataFrame], DataFra
     def build(p: DataFrame, hot_branch: bool = False) -> DataFrame:
         po = with_order(p)
         keep = [KEY, ORD]
-        out = long_stats(unpivot(po, spec.measures, keep), mstats)
+        out = long_stats(unpivot(po, spec.measures, keep), integer_stats(mstats), mstats)
         if spec.categorical:
             out = out.unionByName(long_stats(unpivot(po, spec.categorical, keep), cstats))
         if lag:
@@ -306,7 +306,7 @@ def categorical_stats(
     """One-hot indicator statistics, last value and distinct count per categorical, and the row count."""
     po = with_order(p)
     keep = [KEY, ORD]
-    oh_internal = ["last_row" if s == "last" else s for s in onehot_stats]
+    oh_internal = integer_stats(["last_row" if s == "last" else s for s in onehot_stats])
     oh = long_stats(onehot_long(po, vocab, keep, prefix), oh_internal, onehot_stats)
     names = [prefix + c for c in spec.categorical]
     cat = long_stats(unpivot(po, spec.categorical, keep, names), cat_stats)

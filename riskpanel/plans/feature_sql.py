@@ -68,7 +68,7 @@ FROM labels l WHERE l.customer_ID IN (SELECT customer_ID FROM cells)
 
 BASELINE_FEATURES_SQL = "WITH " + CELLS_CTE + "\n" + "\nUNION ALL\n".join(
     [
-        _stats_select("cells", "", ["mean", "std", "min", "max", "last"], "NOT is_cat"),
+        _stats_select("cells", "", ["mean", "std_int", "min", "max", "last"], "NOT is_cat"),
         _stats_select("cells", "", ["count", "last", "nunique"], "is_cat"),
         _TARGET_ROWS,
     ]
@@ -76,7 +76,7 @@ BASELINE_FEATURES_SQL = "WITH " + CELLS_CTE + "\n" + "\nUNION ALL\n".join(
 
 LAG_FEATURES_SQL = "WITH " + CELLS_CTE + "\n" + "\nUNION ALL\n".join(
     [
-        _stats_select("cells", "", ["mean", "std", "min", "max", "last", "first"], "NOT is_cat"),
+        _stats_select("cells", "", ["mean", "std_int", "min", "max", "last", "first"], "NOT is_cat"),
         _stats_select("cells", "", ["count", "last", "nunique", "first"], "is_cat"),
         f"""SELECT customer_ID, feature, stat, value FROM (
               SELECT customer_ID, feature, l - f AS lag_sub, CASE WHEN f <> 0 THEN l / f END AS lag_div FROM (
@@ -105,7 +105,7 @@ onehot AS (
 
 CATEGORICAL_FEATURE_SET_SQL = "WITH " + CELLS_CTE + _ONEHOT_CTE.replace("SRC", "cells") + "\n" + "\nUNION ALL\n".join(
     [
-        _stats_select("onehot", "", ["mean", "std", "sum", "last_row"]).replace('"last_row"', '"last"'),
+        _stats_select("onehot", "", ["mean", "std_int", "sum", "last_row"]).replace('"last_row"', '"last"'),
         _stats_select("cells", "", ["last", "nunique"], "is_cat"),
         "SELECT customer_ID, 'S_2' AS feature, 'count' AS stat, CAST(count(DISTINCT statement_id) AS DOUBLE) AS value FROM cells GROUP BY customer_ID",
     ]
@@ -181,7 +181,7 @@ FEATURE_SET_LAST3_SQL = (
     + "\nUNION ALL\n".join(
         [
             _quantised(_stats_select("kept3", "last3_", FIVE_INT, "NOT is_cat")),
-            _stats_select("onehot", "last3_", ["mean", "std", "sum"]),
+            _stats_select("onehot", "last3_", ["mean", "std_int", "sum"]),
             _stats_select("kept3", "last3_", ["nunique"], "is_cat"),
             "SELECT customer_ID, 'last3_S_2' AS feature, 'count' AS stat, CAST(count(DISTINCT statement_id) AS DOUBLE) AS value FROM kept3 GROUP BY customer_ID",
             _quantised(_stats_select("diffs", "last3_", FIVE_INT)),
