@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the prediction-file queries, used by the tests."""
 
+from riskpanel.plans.feature_sql import CELLS_CTE, _stats_select
 from riskpanel.plans.statement_sql import DENOISED_LONG_CTE
 
 PREDICTIONS_CTE = r"""
@@ -13,10 +14,10 @@ preds AS (
 subs AS (SELECT model, customer_ID, prediction FROM preds WHERE starts_with(src_file, 'shared/submissions/')),
 template AS (SELECT DISTINCT customer_ID FROM score_template),
 n_files AS (SELECT count(DISTINCT model) AS n FROM subs),
-labels AS (SELECT DISTINCT customer_ID, CAST(target AS INTEGER) AS target FROM default_labels WHERE target IN (0, 1)),
+usable_labels AS (SELECT DISTINCT customer_ID, CAST(target AS INTEGER) AS target FROM default_labels WHERE target IN (0, 1)),
 oof AS (
   SELECT p.model, p.customer_ID, p.prediction, l.target
-  FROM preds p JOIN labels l USING (customer_ID)
+  FROM preds p JOIN usable_labels l USING (customer_ID)
   WHERE starts_with(p.src_file, 'shared/oof/') AND p.prediction IS NOT NULL
 )
 """
@@ -176,6 +177,31 @@ FROM c GROUP BY model
 
 OOF_REPORT_SQL = "WITH " + DENOISED_LONG_CTE + "," + PREDICTIONS_CTE + """
 SELECT p.model, p.customer_ID, l.target, p.prediction AS oof_pred
-FROM preds p LEFT JOIN labels l USING (customer_ID)
+FROM preds p LEFT JOIN usable_labels l USING (customer_ID)
 WHERE starts_with(p.src_file, 'shared/oof/') AND p.customer_ID IN (SELECT customer_ID FROM valid)
 """
+
+EXTEND_TRAINING_SET_SQL = "WITH " + CELLS_CTE + "," + PREDICTIONS_CTE + _VOTES + """,
+pseudo AS (
+  SELECT customer_ID, CASE WHEN default_pct > 0.9::DOUBLE THEN 1 WHEN default_pct < 1 - 0.9::DOUBLE THEN 0 ELSE -127 END AS target
+  FROM consensus
+),
+base AS (
+""" + "\nUNION ALL\n".join(
+    [
+        _stats_select("cells", "", ["mean", "std_int", "min", "max", "last"], "NOT is_cat"),
+        _stats_select("cells", "", ["count", "last", "nunique"], "is_cat"),
+    ]
+) + """
+)
+SELECT 'train' AS source, customer_ID, feature, stat, value FROM base WHERE customer_ID IN (SELECT customer_ID FROM default_labels)
+UNION ALL
+SELECT 'train', l.customer_ID, 'target', 'label', CAST(l.target AS DOUBLE) FROM (SELECT DISTINCT customer_ID, target FROM default_labels) l
+WHERE l.customer_ID IN (SELECT customer_ID FROM cells)
+UNION ALL
+SELECT 'pseudo', b.customer_ID, feature, stat, value FROM base b JOIN pseudo p USING (customer_ID)
+WHERE p.target IN (0, 1) AND b.customer_ID NOT IN (SELECT customer_ID FROM default_labels)
+UNION ALL
+SELECT 'pseudo', customer_ID, 'target', 'label', CAST(target AS DOUBLE) FROM pseudo
+WHERE target IN (0, 1) AND customer_ID NOT IN (SELECT customer_ID FROM default_labels) AND customer_ID IN (SELECT customer_ID FROM cells)
+"""

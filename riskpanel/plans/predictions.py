@@ -174,3 +174,34 @@ def oof_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return oof.join(labels, "customer_ID", "left").select(
         "model", "customer_ID", F.col("target").cast("int"), F.col("prediction").alias("oof_pred")
     )
+
+
+def extend_training_set(spark: SparkSession, data_dir: str, out: str | None = None, threshold: float = 0.9) -> DataFrame:
+    """Labelled customers' baseline features plus confidently pseudo-labelled template customers.
+
+    Pseudo rows carry the pseudo-label as their target row; abstained customers
+    and customers that already have a real label are left out.  The table is
+    written sorted by customer and read back to confirm its row count.
+    """
+    from riskpanel.operators import features as fx
+    from riskpanel.plans.statements import panel_spec
+
+    p = panel(spark, data_dir)
+    labels = read_table(spark, data_dir, "default_labels")
+    real = labels.select("customer_ID").distinct()
+    lines = _lines(spark, data_dir)
+    votes = ens.consensus_vote(submissions(lines), _template(spark, data_dir), submission_file_count(lines))
+    pseudo = ens.drop_abstained(ens.consensus_labels(votes, threshold)).join(real, "customer_ID", "left_anti")
+    feats = fx.baseline_features(p, panel_spec(p))
+    train = fx.label_rows(feats, labels).join(real, "customer_ID", "left_semi").withColumn("source", F.lit("train"))
+    pseudo_rows = fx.label_rows(feats, pseudo.select("customer_ID", "target")).join(
+        pseudo.select("customer_ID"), "customer_ID", "left_semi"
+    ).withColumn("source", F.lit("pseudo"))
+    extended = train.unionByName(pseudo_rows).select("source", "customer_ID", "feature", "stat", "value")
+    path = out or scratch_path(spark, "extended_train")
+    extended.orderBy("customer_ID").write.mode("overwrite").parquet(path)
+    back = spark.read.parquet(path)
+    expected, got = extended.count(), back.count()
+    if expected != got:
+        raise RuntimeError(f"extended training table has {got} rows, expected {expected}")
+    return back

@@ -66,3 +66,30 @@ SELECT CAST(statement_id AS BIGINT) AS statement_id, customer_ID, reason,
        S_2 AS raw_S_2, D_63 AS raw_D_63, D_64 AS raw_D_64, src_file
 FROM checked WHERE reason IS NOT NULL
 """
+
+# A merge of the later batch into the earlier panel equals the ingest of the whole table.
+UPSERT_MERGE_SQL = DENOISED_PANEL_LONG_SQL
+
+STATEMENT_CSV_EXPORT_SQL = r"""
+WITH c AS (SELECT statement_id, count(*) AS copies FROM card_statements GROUP BY statement_id),
+one AS (SELECT DISTINCT ON (statement_id) * FROM card_statements),
+txt AS (
+  SELECT statement_id, column_name, string_value FROM (
+    SELECT statement_id, customer_ID, S_2, D_63, D_64, src_file FROM one
+  ) UNPIVOT INCLUDE NULLS (string_value FOR column_name IN (customer_ID, S_2, D_63, D_64, src_file))
+),
+num AS (
+  SELECT statement_id, column_name, double_value FROM (
+    SELECT statement_id, COLUMNS(lambda c: c NOT IN ('statement_id', 'customer_ID', 'S_2', 'D_63', 'D_64', 'src_file', 'loaded_at')) FROM one
+  ) UNPIVOT INCLUDE NULLS (double_value FOR column_name IN (COLUMNS(lambda c: c <> 'statement_id')))
+)
+SELECT CAST(t.statement_id AS BIGINT) AS statement_id, t.column_name, CAST(c.copies AS BIGINT) AS copies, t.string_value,
+       CAST(NULL AS DOUBLE) AS double_value, CAST(NULL AS TIMESTAMP) AS timestamp_value
+FROM txt t JOIN c USING (statement_id)
+UNION ALL
+SELECT CAST(n.statement_id AS BIGINT), n.column_name, CAST(c.copies AS BIGINT), NULL, n.double_value, NULL
+FROM num n JOIN c USING (statement_id)
+UNION ALL
+SELECT CAST(o.statement_id AS BIGINT), 'loaded_at', CAST(c.copies AS BIGINT), NULL, NULL, CAST(o.loaded_at AS TIMESTAMP)
+FROM one o JOIN c USING (statement_id)
+"""

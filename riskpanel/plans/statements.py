@@ -14,7 +14,7 @@ from riskpanel.operators.clean import denoised_panel, panel_long, quarantine
 from riskpanel.session import scratch_path
 from riskpanel.sources.statements import read_raw_statements, schema_from_dictionary
 from riskpanel.sources.tables import read_table, table_path
-from riskpanel.spec import PanelSpec
+from riskpanel.spec import STATEMENT_ID, PanelSpec
 
 
 def raw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,81 @@ def statement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "quarantine")
     quarantine(raw_statements(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# --------------------------------------------------------------------------- CSV export and merges
+
+TEXT_COLUMNS = ("customer_ID", "S_2", "D_63", "D_64", "src_file")
+
+
+def export_statements_csv(raw: DataFrame, path: str) -> str:
+    """Write raw statements as headed CSV without an index, losslessly.
+
+    Surrounding white space is kept, NULL and empty text stay distinct, NaN is
+    written as ``NaN`` and timestamps keep microseconds.
+    """
+    (
+        raw.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .csv(path)
+    )
+    return path
+
+
+def read_statements_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .csv(path)
+    )
+
+
+def statement_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export statements to CSV, read them back with the table's schema, one row per statement and column."""
+    raw = read_table(spark, data_dir, "card_statements")
+    path = export_statements_csv(raw, out or scratch_path(spark, "statements_csv"))
+    back = read_statements_csv(spark, path, raw.schema)
+    copies = back.groupBy(STATEMENT_ID).agg(F.count(F.lit(1)).alias("copies"))
+    one = back.dropDuplicates([STATEMENT_ID]).join(copies, STATEMENT_ID)
+    cols = [c for c in raw.columns if c != STATEMENT_ID]
+    dtypes = dict(raw.dtypes)
+    structs = []
+    for c in cols:
+        t = dtypes[c]
+        structs.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.col(c) if t == "string" else F.lit(None).cast("string")).alias("string_value"),
+                (F.col(c).cast("double") if t in ("double", "float") else F.lit(None).cast("double")).alias("double_value"),
+                (F.col(c).cast("timestamp") if t.startswith("timestamp") else F.lit(None).cast("timestamp")).alias("timestamp_value"),
+            )
+        )
+    return one.select(F.col(STATEMENT_ID).cast("long").alias("statement_id"), F.col("copies").cast("long"), F.inline(F.array(*structs))).select(
+        "statement_id", "column_name", "copies", "string_value", "double_value", "timestamp_value"
+    )
+
+
+def statement_upsert_merge(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01 00:00:00") -> DataFrame:
+    """Denoise statements loaded before ``cutoff`` into a table, then merge the later batch into it twice.
+
+    The second merge of the same batch must leave the table unchanged.
+    """
+    from riskpanel.operators.merge import upsert, write_version
+
+    raw = raw_statements(spark, data_dir)
+    cut = F.lit(cutoff).cast("timestamp")
+    loaded = F.col("loaded_at").cast("timestamp")
+    out = scratch_path(spark, "upsert")
+    current = write_version(denoised_panel(raw.filter(loaded < cut)), f"{out}/v0")
+    batch = denoised_panel(raw.filter(loaded >= cut))
+    once = write_version(upsert(current, batch, STATEMENT_ID), f"{out}/v1")
+    twice = write_version(upsert(once, batch, STATEMENT_ID), f"{out}/v2")
+    return panel_long(twice, PanelSpec.from_schema(twice.schema))
