@@ -464,3 +464,19 @@ def pivot_features(long: DataFrame, columns: Sequence[str], fill: float | None =
     if fill is not None:
         wide = wide.na.fill(fill, subset=list(columns))
     return wide.select("customer_ID", *[F.col(f"`{c}`") for c in columns])
+
+
+def long_to_array(long: DataFrame, names: Sequence[str], fill: float | None = None, key: str = "customer_ID") -> DataFrame:
+    """Long (customer, feature, stat, value) to one ``values`` array per customer in ``names`` order.
+
+    Each customer's cells become a position -> value map and then a fixed-length
+    array, so the plan does not grow with the number of features (a wide pivot of
+    thousands of columns does).  The name -> position table is bounded by the
+    feature list and broadcast.  Missing cells get ``fill`` (NULL if None).
+    """
+    spark = long.sparkSession
+    index = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "_i int, _name string")
+    keyed = long.withColumn("_name", F.concat_ws("_", "feature", "stat")).join(F.broadcast(index), "_name")
+    maps = keyed.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_i", "value"))).alias("_m"))
+    pick = (lambda i: F.coalesce(F.col("_m")[i], F.lit(float(fill)))) if fill is not None else (lambda i: F.col("_m")[i])
+    return maps.select(key, F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), pick).alias("values"))
