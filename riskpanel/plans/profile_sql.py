@@ -6,9 +6,9 @@ _META = "'customer_ID', 'S_2', 'D_63', 'D_64', 'statement_id', 'loaded_at', 'src
 
 NULL_PROFILE_SQL = """
 WITH n AS (SELECT count(*) - count(COLUMNS(*)) FROM card_statements),
-nn AS (SELECT count_if(typeof(COLUMNS(*)) IN ('DOUBLE', 'FLOAT') AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE))) FROM card_statements),
-nl AS (SELECT * FROM n UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))),
-nnl AS (SELECT * FROM nn UNPIVOT (nan_count FOR column_name IN (COLUMNS(*)))),
+nn AS (SELECT count_if(coalesce(typeof(COLUMNS(*)) IN ('DOUBLE', 'FLOAT') AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false)) FROM card_statements),
+nl AS (SELECT * FROM n UNPIVOT INCLUDE NULLS (null_count FOR column_name IN (COLUMNS(*)))),
+nnl AS (SELECT column_name, coalesce(nan_count, 0) AS nan_count FROM nn UNPIVOT INCLUDE NULLS (nan_count FOR column_name IN (COLUMNS(*)))),
 r AS (SELECT count(*) AS rows FROM card_statements)
 SELECT column_name, CAST(null_count AS BIGINT) AS null_count, CAST(nan_count AS BIGINT) AS nan_count,
        CAST(rows AS BIGINT) AS rows, (null_count + nan_count) / CAST(rows AS DOUBLE) AS missing_share
