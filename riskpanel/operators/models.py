@@ -74,8 +74,11 @@ def cross_validate_oof(
     scores (customer_ID, fold, target, oof_pred) and the fitted models.
     """
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     models, parts = [], []
     for f in range(k):
+        if not sizes.get(f) or sizes.get(f) == sum(sizes.values()):
+            continue  # an empty fold holds no customer out; a fold holding everyone leaves nothing to fit
         flagged = data.withColumn("_is_val", F.col("fold") == f)
         est = make()
         if est.hasParam("validationIndicatorCol"):
@@ -87,6 +90,8 @@ def cross_validate_oof(
         held = model.transform(data.filter(F.col("fold") == f))
         s = score(held) if score else (positive_probability() if "probability" in held.columns else F.col("prediction"))
         parts.append(held.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int").alias("target"), s.alias("oof_pred")))
+    if not parts:
+        raise ValueError("cross-validation needs labelled customers in at least two folds")
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)

@@ -27,7 +27,7 @@ from riskpanel.operators import transform as tf
 from riskpanel.operators.metrics import risk_metric
 from riskpanel.plans.predictions import _lines, _template, write_csv
 from riskpanel.plans.statements import panel, panel_spec, run_denoise_ingest
-from riskpanel.session import scratch_path
+from riskpanel.session import materialize, scratch_path
 from riskpanel.sources.predictions import oof_scores, submissions
 from riskpanel.sources.tables import read_table, table_path
 
@@ -48,8 +48,9 @@ def baseline_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(long: DataFrame, k: int = 5, seed: int = 42):
     """Labelled customers' model matrix with folds, the full matrix, and the feature columns."""
+    long = materialize(long)
     cols = ml.feature_columns(long)
-    matrix = ml.model_matrix(long, cols)
+    matrix = materialize(ml.model_matrix(long, cols))
     labelled = matrix.filter(F.col("label").isNotNull())
     folds = sp.kfold(labelled.select(KEY), k, seed)
     return labelled.join(folds, KEY), matrix, cols
@@ -125,8 +126,9 @@ def batch_score_template(spark: SparkSession, data_dir: str, bias: float = FIXED
 def scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     rows = tf.standard_scale(tf.merge_feature_blocks(p, panel_spec(p), read_table(spark, data_dir, "default_labels")))
-    rows = rows.persist()
-    return tf.long_to_vectors(rows, tf.feature_stat_pairs(rows))
+    rows = materialize(rows)
+    # One row per customer: checkpointed so every fit and transform plans from a short lineage.
+    return materialize(tf.long_to_vectors(rows, tf.feature_stat_pairs(rows)))
 
 
 def whitened_pca(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,9 +244,9 @@ def _gbt_from(params: dict, seed: int):
 
 
 def _labelled_holdout(spark, data_dir):
-    long = baseline_long(spark, data_dir)
+    long = materialize(baseline_long(spark, data_dir))
     cols = ml.feature_columns(long)
-    lab = ml.model_matrix(long, cols).filter(F.col("label").isNotNull())
+    lab = materialize(ml.model_matrix(long, cols)).filter(F.col("label").isNotNull())
     hs = sp.holdout_split(lab.select(KEY), (0.8,), 42).select(KEY, "is_train")
     lab = lab.join(hs, KEY)
     return lab.filter("is_train"), lab.filter(~F.col("is_train"))
