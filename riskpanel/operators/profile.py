@@ -116,3 +116,21 @@ def trial_leaderboard(trials: DataFrame, k: int = 20) -> DataFrame:
         "study", F.col("rank").cast("int"), F.col("trial_id").cast("long"), F.col("trial_number").cast("long"),
         "value", "params", "duration_s", F.col("started_at").cast("timestamp").alias("started_at"),
     )
+
+
+def hot_customer_profile(panel: DataFrame, k: int = 20) -> DataFrame:
+    """The k customers with the most statements: statements, statement days and the busiest day's count.
+
+    Sizes the hot-key threshold of the per-customer feature jobs.  Per-day
+    counts are pre-aggregated, and the top-k ordering keeps only k rows per
+    partition before the final merge.
+    """
+    per_day = panel.groupBy(KEY, DATE).agg(F.count(F.lit(1)).alias("_n"))
+    per_customer = per_day.groupBy(KEY).agg(
+        F.sum("_n").cast("long").alias("statements"),
+        F.count(F.lit(1)).cast("long").alias("days"),
+        F.max("_n").cast("long").alias("max_per_day"),
+    )
+    top = per_customer.orderBy(F.col("statements").desc(), F.col(KEY).asc()).limit(k)
+    w = Window.orderBy(F.col("statements").desc(), F.col(KEY).asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), KEY, "statements", "days", "max_per_day")

@@ -126,3 +126,16 @@ c AS (SELECT target, count(*) AS n FROM lc GROUP BY target)
 SELECT customer_ID, lc.target, (SELECT max(n) FROM c) / CAST(c.n AS DOUBLE) AS weight
 FROM lc JOIN c USING (target)
 """
+
+HOT_CUSTOMER_PROFILE_SQL = "WITH " + DENOISED_LONG_CTE + """,
+per_day AS (SELECT customer_ID, dt, count(*) AS n FROM valid GROUP BY customer_ID, dt),
+per_customer AS (
+  SELECT customer_ID, CAST(sum(n) AS BIGINT) AS statements, CAST(count(*) AS BIGINT) AS days, CAST(max(n) AS BIGINT) AS max_per_day
+  FROM per_day GROUP BY customer_ID
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY statements DESC, customer_ID ASC) AS INTEGER) AS rank,
+         customer_ID, statements, days, max_per_day
+  FROM per_customer
+) WHERE rank <= 20
+"""

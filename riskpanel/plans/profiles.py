@@ -111,3 +111,7 @@ def exact_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.class_weights(labelled(spark, data_dir))
+
+
+def hot_customer_profile(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return pf.hot_customer_profile(panel(spark, data_dir), k)

@@ -38,6 +38,7 @@ CASES = {
     "describe": (prof.describe_columns, profile_sql.DESCRIBE_COLUMNS_SQL),
     "eda": (prof.eda_summary, profile_sql.EDA_SUMMARY_SQL),
     "leaderboard": (prof.trial_leaderboard, profile_sql.TRIAL_LEADERBOARD_SQL),
+    "hot_customers": (prof.hot_customer_profile, profile_sql.HOT_CUSTOMER_PROFILE_SQL),
     "stratified": (prof.stratified_kfold_assign, profile_sql.STRATIFIED_KFOLD_ASSIGN_SQL),
     "ordered_split": (prof.ordered_split, profile_sql.ORDERED_SPLIT_SQL),
     "subsample": (prof.exact_subsample, profile_sql.EXACT_SUBSAMPLE_SQL),
