@@ -231,11 +231,15 @@ def onehot_long(panel: DataFrame, vocab: dict[str, list[float]], keep: Sequence[
     return panel.select(*keep, F.inline(arr))
 
 
-def label_rows(features_long: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Append a (target, label) row for every labelled customer that has features."""
+def label_rows(features_long: DataFrame, labels: DataFrame | None, keys: DataFrame | None = None) -> DataFrame:
+    """Append a (target, label) row for every labelled customer that has features.
+
+    ``keys`` (the customers with features, e.g. the panel's customers) avoids
+    deriving them from the feature table, which would compute it twice.
+    """
     if labels is None:
         return features_long
-    keys = features_long.select("customer_ID").distinct()
+    keys = features_long.select("customer_ID").distinct() if keys is None else keys.select(F.col(KEY).alias("customer_ID")).distinct()
     lab = (
         labels.select(F.col(KEY).alias("customer_ID"), F.col("target").cast("double").alias("value"))
         .filter(F.col("value").isNotNull())
@@ -282,7 +286,7 @@ def baseline_features(
 
     With ``lag=True`` also first values, last-minus-first and last-over-first.
     """
-    return label_rows(per_entity(panel, _baseline_build(spec, lag), min_rows), labels)
+    return label_rows(per_entity(panel, _baseline_build(spec, lag), min_rows), labels, panel.select(KEY))
 
 
 # --------------------------------------------------------------------------- hand-built sets

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.operators.clean import denoised_panel, panel_long, quarantine
+from riskpanel.operators.clean import (
+    denoise,
+    denoised_panel,
+    distinct_statements,
+    panel_long,
+    quarantine,
+    rejection_reason,
+)
 from riskpanel.session import scratch_path
 from riskpanel.sources.statements import read_raw_statements, schema_from_dictionary
 from riskpanel.sources.tables import read_table, table_path
@@ -41,8 +48,13 @@ def run_denoise_ingest(
     """
     schema = schema_from_dictionary(spark.read.parquet(dictionary_path))
     raw = read_raw_statements(spark, raw_path, schema)
-    denoised_panel(raw).write.mode("overwrite").parquet(panel_out)
-    quarantine(raw).write.mode("overwrite").parquet(quarantine_out)
+    # Both outputs come from one de-duplicated read of the raw files.
+    distinct = distinct_statements(raw).persist()
+    denoise(distinct.filter(rejection_reason(distinct).isNull()), PanelSpec.from_schema(schema)).write.mode(
+        "overwrite"
+    ).parquet(panel_out)
+    quarantine(distinct).write.mode("overwrite").parquet(quarantine_out)
+    distinct.unpersist()
     return panel_out, quarantine_out
 
 
