@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature tables, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the feature tables, used by the tests.
 
 Each constant states one feature table directly over the long denoised panel
 with ordered aggregates and windows, independently of the Spark plans.

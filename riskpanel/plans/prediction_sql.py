@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prediction-file queries, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the prediction-file queries, used by the tests."""
 
 from riskpanel.plans.feature_sql import CELLS_CTE, _stats_select
 from riskpanel.plans.statement_sql import DENOISED_LONG_CTE

@@ -18,7 +18,7 @@ from riskpanel.session import scratch_path
 from riskpanel.sources.predictions import oof_scores, scan_predictions, submissions
 from riskpanel.sources.tables import read_table
 
-# Blend weights of the reference blending job (model name -> weight).
+# Weights of the two-model weighted blend (model name -> weight).
 BLEND_WEIGHTS = {"sub_01_gbdt_depth4_seed42": 0.67, "sub_08_gbdt_lag_features": 0.33}
 CONFORM_MODEL = "sub_04_leafwise_5fold"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for profiles, keys, leaderboards and splits, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for profiles, keys, leaderboards and splits, used by the tests."""
 
 from riskpanel.plans.statement_sql import DENOISED_LONG_CTE
 

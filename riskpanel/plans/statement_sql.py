@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement ingest, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the statement ingest, used by the tests.
 
 The SQL states the ingest rules independently of the Spark code: trim, a
 strict yyyy-MM-dd calendar date, exact text codes, one row per statement_id,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for encoders, imputation, bins, interactions and scaling, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for encoders, imputation, bins, interactions and scaling, used by the tests."""
 
 from riskpanel.plans.feature_sql import (
     _DIFFS_CTE,

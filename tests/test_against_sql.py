@@ -1,4 +1,4 @@
-"""Queries over the small data folders compared with their reference SQL run by DuckDB.
+"""Queries over the small data folders compared with their expected-result SQL run by DuckDB.
 
 ``odd`` holds NULLs, repeated rows and repeated keys.
 """
