@@ -1,28 +1,23 @@
 """Shared-storage helpers.
 
 Jobs that must cut lineage or write intermediate tables use the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a local run or a test) is a fresh local folder created and registered.
+cluster names in ``spark.checkpoint.dir``.  Where that setting is absent they
+use a folder inside the session's warehouse, which all executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating one only if unset."""
+    """The session's shared checkpoint folder, set inside the warehouse only if unset."""
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    local = tempfile.mkdtemp(prefix="riskpanel-ckpt-")
-    sc.setCheckpointDir(local)
+    if sc.getCheckpointDir() is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -36,3 +31,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and read it back.
+
+    Later reads prune columns, and a lost executor costs no recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
