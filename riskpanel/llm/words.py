@@ -53,6 +53,7 @@ class WordBlock:
     """Consecutive rows of a text column: their bytes and their words."""
 
     first_row: int
+    raw: np.ndarray  # bytes as they are
     data: np.ndarray  # bytes, A-Z lower-cased
     bounds: np.ndarray  # row i holds data[bounds[i]:bounds[i + 1]]
     starts: np.ndarray  # first byte of each word
@@ -101,11 +102,12 @@ def word_blocks(texts: pa.Array, separator: np.ndarray, block_bytes: int = BLOCK
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         bounds = offsets[first : last + 1] - offsets[first]
-        yield _cut(first, LOWER[data[offsets[first] : offsets[last]]], bounds, separator)
+        yield _cut(first, data[offsets[first] : offsets[last]], bounds, separator)
         first = last
 
 
-def _cut(first_row: int, data: np.ndarray, bounds: np.ndarray, separator: np.ndarray) -> WordBlock:
+def _cut(first_row: int, raw: np.ndarray, bounds: np.ndarray, separator: np.ndarray) -> WordBlock:
+    data = LOWER[raw]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separator[data]
     edges = np.zeros(len(data) + 1, bool)
@@ -113,7 +115,7 @@ def _cut(first_row: int, data: np.ndarray, bounds: np.ndarray, separator: np.nda
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edges))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edges))
     counts = np.diff(np.searchsorted(starts, bounds))
-    return WordBlock(first_row, data, bounds, starts, ends, counts)
+    return WordBlock(first_row, raw, data, bounds, starts, ends, counts)
 
 
 def shingle_sets(block: WordBlock, size: int) -> Iterator[np.ndarray]:
