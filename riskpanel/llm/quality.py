@@ -204,6 +204,17 @@ def score_quality(docs: DataFrame, model: QualityModel | float) -> DataFrame:
     return kept.mapInArrow(score, schema)
 
 
+def score_texts(docs: DataFrame, model: QualityModel | float, text: str = "text") -> DataFrame:
+    """Add ``quality_score`` to texts in one pass."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        blocks = [text_statistics(block) for block in word_blocks(texts, WHITESPACE)]
+        scores = [np.full(len(x), model) if isinstance(model, float) else model.score(x) for x in blocks]
+        return [pa.array(np.concatenate(scores) if scores else [], pa.float64())]
+
+    return with_text_columns(docs, text, compute, "quality_score double")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality after learning from four fifths of the labelled ones.
 
