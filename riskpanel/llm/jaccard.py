@@ -3,12 +3,13 @@
 Jaccard distance is a metric, so documents can be joined by pivots:
 
 1. Documents with the same set of shingles form one class and are compared once.
-2. Two linked classes share one of their rarest shingles.  Of the classes that
-   share such a shingle one is the pivot, and every other one joins the pivot's
-   region, so linked classes always meet in a region.
-3. Within a region further pivots create Voronoi cells.  Windows from the
-   triangle inequality replicate classes near a border into each cell that may
-   hold a partner, and cells are split again until they are small.
+2. Two linked classes share one of their rarest shingles and are alike in size.
+   Of the classes that share such a shingle and a band of sizes one is the pivot,
+   and every other one joins its region, so linked classes always meet in a region.
+3. Classes whose outlines show that they have no partner in the region leave it.
+   Within the rest of the region further pivots create Voronoi cells.
+   Windows from the triangle inequality replicate classes near a border into each
+   cell that may hold a partner, and cells are split again until they are small.
 4. Links of a region are reduced to a spanning forest, and the forests to
    connected components, so a group of copies never becomes all its pairs.
 
@@ -18,11 +19,12 @@ two parts of the region; every two members still meet.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm.components import connected_components
@@ -32,7 +34,7 @@ from riskpanel.session import stored
 SHINGLE_WORDS = 5
 PERCENT = 80
 SPAN = 4_000_000  # shingles that one task counts at a time
-COMMON = 1 << 20  # most frequent shingles known to every task; sets an order only, never a result
+COMMON = 1 << 17  # most frequent shingles known to every task; sets an order only, never a result
 REGION_SHINGLES = 4_000_000  # shingles that one task holds of each part of a region
 FILTER_BITS = 1 << 26
 SMALL_CELL = 64
@@ -64,25 +66,51 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), empty, empty], names
         )
-        shingles, seen = np.unique(np.concatenate(span), return_counts=True)
-        shingles, seen = shingles[seen > 2].view(np.int64), seen[seen > 2]
+        shingles, seen = np.unique(np.concatenate([*span, np.empty(0, np.uint64)]), return_counts=True)
+        shingles, seen = shingles[seen > 1].view(np.int64), seen[seen > 1]
         none = pa.nulls(len(seen), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(shingles), pa.array(seen)], names)
         rows.clear()
         span.clear()
 
-    held = 0
+    held, done = 0, set()
     for doc_id, shingles in _sets(batches):
-        rows.append((doc_id, len(shingles), _class_of(shingles) if len(shingles) else None))
-        span.append(shingles)
-        held += len(shingles)
-        if held > SPAN:
+        name = _class_of(shingles) if len(shingles) else None
+        rows.append((doc_id, len(shingles), name))
+        if name not in done:
+            done.add(name)
+            span.append(shingles)
+            held += len(shingles)
+        if held > SPAN or len(rows) > SPAN // 10:
             yield from flush()
-            held = 0
+            held, done = 0, set()
     if rows:
         yield from flush()
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles start with each byte, up to 255.
+
+    Outlines of two sets never differ by more than the sets themselves.
+    """
+    return np.minimum(np.bincount(shingles >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def with_possible_partner(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be linked to another one, judging by their outlines."""
+    found = np.zeros(len(sizes), bool)
+    outlines = outlines.astype(np.int16)
+    for i in range(len(sizes)):
+        if not found[i]:
+            apart = np.abs(outlines - outlines[i]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (100 - percent) * (sizes + sizes[i])
+            near[i] = False
+            if near.any():
+                found |= near
+                found[i] = True
+    return found
+
+
 def _rarest(common: np.ndarray, frequency: np.ndarray, percent: int):
     """For each class the shingles of which linked classes share at least one."""
 
@@ -90,13 +118,16 @@ def _rarest(common: np.ndarray, frequency: np.ndarray, percent: int):
         done: set[int] = set()
         classes: list[int] = []
         found: list[np.ndarray] = []
+        outlines: list[bytes] = []
 
         def flush() -> pa.RecordBatch:
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))
-            batch = pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), lists], ["class", "shingles"])
+            columns = [pa.array(classes, pa.int64()), lists, pa.array(outlines, pa.binary())]
+            batch = pa.RecordBatch.from_arrays(columns, ["class", "shingles", "outline"])
             classes.clear()
             found.clear()
+            outlines.clear()
             return batch
 
         for _, shingles in _sets(batches):
@@ -109,6 +140,7 @@ def _rarest(common: np.ndarray, frequency: np.ndarray, percent: int):
                 order = np.where(common[at] == shingles, frequency[at], 0)
             count = len(shingles) - -(-percent * len(shingles) // 100) + 1
             classes.append(name)
+            outlines.append(outline(shingles))
             found.append(shingles[np.lexsort((shingles, order))[:count]] if order.any() else shingles[:count])
             if len(classes) == 5000:
                 yield flush()
@@ -227,13 +259,19 @@ def near_duplicate_groups(
     classes = classes.agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"), F.first("n_shingles").alias("size"))
 
     rarest = _rarest(shingles[order], common["seen"].to_numpy(np.int64)[order], percent)
-    rare = stored(source.where("doc_id is not null").mapInArrow(rarest, "class long, shingles array<long>"), "rare-shingles")
+    rare = stored(source.where("doc_id is not null").mapInArrow(rarest, "class long, shingles array<long>, outline binary"), "rare-shingles")
+    outlines = rare.select("class", "outline")
     rare = rare.select("class", F.explode("shingles").alias("shingle"))
     shared = rare.groupBy("shingle").agg(F.min("class").alias("region"), F.max("class").alias("other"))
-    members = rare.join(shared.where("region < other"), "shingle").select("region", "class").distinct()
-    members = stored(members.join(classes, "class").select("region", "class", "node", "size"), "regions")
-
-    links = _region_links(source, members, percent, region_shingles)
+    sized = rare.join(shared.where("region < other").select("shingle"), "shingle").join(classes, "class")
+    sized = sized.withColumn("band", F.explode(size_bands(F.col("size"), percent)))
+    sized = stored(sized.select("shingle", "band", "class", "node", "size"), "shared-shingles")
+    shared = sized.groupBy("shingle", "band").agg(F.min("class").alias("region"), F.max("class").alias("other"))
+    members = sized.join(shared.where("region < other"), ["shingle", "band"])
+    members = stored(members.select("region", "class", "node", "size").distinct(), "regions")
+
+    members = stored(_possible_members(members, outlines, percent, region_shingles), "likely-regions")
+    links = _region_links(source, members, percent)
     linked = connected_components(links)
     groups = (
         classes.join(linked, "node", "left")
@@ -244,8 +282,32 @@ def near_duplicate_groups(
     return rows.join(groups, "class", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _region_links(source: DataFrame, members: DataFrame, percent: int, region_shingles: int) -> DataFrame:
-    """Links between classes of each region."""
+def size_bands(size: Column, percent: int) -> Column:
+    """Bands of set sizes; two linked sets are so alike in size that they share at least one."""
+    width = -math.log(percent / 100) / 2 + 1e-9
+    lowest = F.floor(F.log(size) / width).cast("int")
+    return F.sequence(lowest, lowest + 2)
+
+
+def _possible_members(members: DataFrame, outlines: DataFrame, percent: int, region_shingles: int) -> DataFrame:
+    """Deal each region to tasks, two parts at a time, and keep the members that may have a partner there."""
+    parts = members.groupBy("region").agg(F.ceil(F.sum("size") / region_shingles).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = members.join(parts, "region").select("region", "class", "node", "size", part.alias("part"), other.alias("other"))
+    pair = F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
+    dealt = dealt.select("region", *pair, "class", "node", "size").join(outlines.dropDuplicates(["class"]), "class")
+
+    def choose(region: pa.Table) -> pa.Table:
+        shapes = np.frombuffer(b"".join(region["outline"].to_pylist()), np.uint8).reshape(-1, 256)
+        kept = with_possible_partner(shapes, region["size"].to_numpy(), percent)
+        return region.select(["region", "one", "two", "class", "node"]).filter(pa.array(kept))
+
+    return dealt.groupBy("region", "one", "two").applyInArrow(choose, "region long, one int, two int, class long, node long")
+
+
+def _region_links(source: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of each part of each region."""
     kept = source.sparkSession.sparkContext.broadcast(_filter_bits(members, FILTER_BITS))
     wanted = members.select("class").distinct()
 
@@ -262,13 +324,7 @@ def _region_links(source: DataFrame, members: DataFrame, percent: int, region_sh
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")
     sets = source.where("doc_id is not null").select("doc_id", "text", place)
     sets = sets.mapInArrow(read_sets, "class long, shingles array<long>").join(wanted, "class").dropDuplicates(["class"])
-
-    parts = members.groupBy("region").agg(F.ceil(F.sum("size") / region_shingles).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = members.join(parts, "region").select("region", "class", "node", part.alias("part"), other.alias("other"))
-    dealt = dealt.select("region", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "class", "node")
-    return dealt.join(sets, "class").groupBy("region", "one", "two").applyInArrow(_link_part(percent), "a long, b long")
+    return members.join(sets, "class").groupBy("region", "one", "two").applyInArrow(_link_part(percent), "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
