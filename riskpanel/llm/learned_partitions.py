@@ -56,7 +56,7 @@ def balanced_parts(rows: np.ndarray, graph: np.ndarray, count: int, rounds: int
         seeds.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, rows @ rows[seeds[-1]])
     wishes = rows @ rows[seeds].T
-    room = int(np.ceil(1.1 * len(rows) / count))
+    room = -(-11 * len(rows) // (10 * count))
     part = np.full(len(rows), -1)
     for step in range(rounds):
         if step:

@@ -52,14 +52,14 @@ def _per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _repeats(hashes: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of each row, and how often its most frequent one occurs."""
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    keys = np.sort((rows.astype(np.uint64) << np.uint64(42)) | (hashes >> np.uint64(22)))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
     first = np.flatnonzero(new)
+    owner = (keys[first] >> np.uint64(42)).astype(np.int64)
     most = np.zeros(count)
-    np.maximum.at(most, rows[first], np.diff(np.append(first, len(hashes))))
-    return np.bincount(rows[first], minlength=count).astype(float), most
+    np.maximum.at(most, owner, np.diff(np.append(first, len(keys))))
+    return np.bincount(owner, minlength=count).astype(float), most
 
 
 def text_statistics(block: WordBlock) -> np.ndarray:

@@ -22,14 +22,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from pyspark.sql.types import StringType, StructField, StructType
+from tokenizers import Regex, Tokenizer, models, normalizers
 
 from riskpanel.llm.columns import with_text_columns
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
@@ -110,8 +111,6 @@ class PieceModel:
                 unk_token=None if unknown is None else self.pieces[unknown][0], fuse_unk=True, byte_fallback=self.byte_fallback,
             )
         built = Tokenizer(model)
-        strip = [decoders.Strip(" ", 1, 0)] if self.prefix else []
-        built.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
         return built
 
 
@@ -126,6 +125,7 @@ class PieceCodec:
         self.normaliser = self.model.normaliser()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.plain = not self.model.character_map and not self.model.squeeze and self.model.prefix
+        self.texts = [self._text(piece, kind) for piece, _, kind in self.model.pieces]
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
 
@@ -156,9 +156,16 @@ class PieceCodec:
             found.append((joined, bool(len(joined) == 0 or same) if same is not None else self.original.encode(text) == joined.tolist()))
         return found
 
+    @staticmethod
+    def _text(piece: str, kind: int) -> bytes:
+        if kind == BYTE:
+            return bytes([int(piece[1:-1], 16)])
+        return {UNKNOWN: " \u2047 ", CONTROL: ""}.get(kind, piece.replace(SPACE, " ")).encode()
+
     def decode(self, ids: list) -> list[str]:
-        """Texts of lists of ids."""
-        return self.backend.decode_batch(ids, skip_special_tokens=False)
+        """Texts of lists of ids; bytes that are no valid text become replacement characters."""
+        texts = [b"".join(map(self.texts.__getitem__, x)).decode("utf-8", "replace") for x in ids]
+        return [x.removeprefix(" ") for x in texts] if self.model.prefix else texts
 
 
 _codecs: dict[int, PieceCodec] = {}
@@ -175,17 +182,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", keep_tex
         data = file.read()
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        pieces, ids, counts, parity, round_trip = codec(data), [], [], [], []
+        pieces, ids, counts, parity, round_trip = codec(data), [np.empty(0, np.int32)], [], [], []
         for first in range(0, len(texts), 256):
-            some = texts.slice(first, 256).to_pylist()
-            found = pieces.encode([x or "" for x in some])
-            lists = [x.tolist() for x, _ in found]
-            round_trip += [a == (b or "") for a, b in zip(pieces.decode(lists), some, strict=True)]
-            ids += [None if t is None else x for t, (x, _) in zip(some, found, strict=True)]
-            counts += [len(x) for x in lists]
+            some = [x or "" for x in texts.slice(first, 256).to_pylist()]
+            found = pieces.encode(some)
+            ids += [x for x, _ in found]
+            counts += [len(x) for x, _ in found]
             parity += [same for _, same in found]
-        kind = pa.list_(pa.int32())
-        return [pa.array(ids, kind), pa.array(counts, pa.int32()), pa.array(parity, pa.bool_()), pa.array(round_trip, pa.bool_())]
+            round_trip += [a == b for a, b in zip(pieces.decode([x.tolist() for x, _ in found]), some, strict=True)]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), mask=np.append(texts.is_null().to_numpy(False), False))
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+        return [lists, pa.array(counts, pa.int32()), pa.array(parity, pa.bool_()), pa.array(round_trip, pa.bool_())]
 
     added = "token_ids array<int>, n_tokens int, parity boolean, round_trip boolean"
     return with_text_columns(docs, text, compute, added, keep_text)
@@ -205,7 +212,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "token_ids") -
             texts = [None if x is None else t for x, t in zip(lists, texts, strict=True)]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return kept.mapInArrow(run, kept.schema.add("decoded", "string"))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", StringType())]))
 
 
 def default_model_path() -> str:
