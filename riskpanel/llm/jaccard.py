@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,9 +151,10 @@ def _rarest(common: np.ndarray, frequency: np.ndarray, percent: int):
     return run
 
 
-def _filter_bits(ids: DataFrame, bits: int) -> np.ndarray:
-    """Which of a fixed number of hash values occur among ids, as packed bits."""
-    words = ids.select(F.pmod(F.xxhash64("node"), F.lit(bits)).alias("place")).groupBy(F.expr("place div 64").alias("word"))
+def _filter_bits(hashes: DataFrame, bits: int) -> np.ndarray:
+    """Which remainders occur among the hashes in the only column, as packed bits; bounded by ``bits``."""
+    (name,) = hashes.columns
+    words = hashes.select(F.pmod(name, F.lit(bits)).alias("place")).groupBy(F.expr("place div 64").alias("word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
     packed = np.zeros(bits // 64, np.int64)
     found = words.toPandas()
@@ -160,6 +162,21 @@ def _filter_bits(ids: DataFrame, bits: int) -> np.ndarray:
     return packed
 
 
+def _keep_recurring(bits: Broadcast):
+    """Drop most shingles that no other class has, before any of them is moved."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            shingles, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+            place = shingles & (FILTER_BITS - 1)
+            kept = (bits.value[place >> 6] >> (place & 63)) & 1 == 1
+            ends = np.concatenate([[0], np.cumsum(kept)])[offsets - offsets[0]].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, shingles[kept])], batch.schema.names)
+
+    return run
+
+
 def _distances(sets: list[np.ndarray], pivot: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sizes of intersection and union of each set with the pivot."""
     mark[pivot] = True
@@ -246,6 +263,7 @@ def near_duplicate_groups(
     * Rows without an id get no component and link nothing.
     * Repeated ids are treated as further texts of the same document.
     """
+    spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     described = stored(
         source.mapInArrow(_describe, "doc_id long, n_shingles long, class long, shingle long, seen long"), "shingles"
@@ -260,10 +278,13 @@ def near_duplicate_groups(
 
     rarest = _rarest(shingles[order], common["seen"].to_numpy(np.int64)[order], percent)
     rare = stored(source.where("doc_id is not null").mapInArrow(rarest, "class long, shingles array<long>, outline binary"), "rare-shingles")
-    outlines = rare.select("class", "outline")
+    outlines, prefixes = rare.select("class", "outline"), rare.select("class", "shingles")
     rare = rare.select("class", F.explode("shingles").alias("shingle"))
     shared = rare.groupBy("shingle").agg(F.min("class").alias("region"), F.max("class").alias("other"))
-    sized = rare.join(shared.where("region < other").select("shingle"), "shingle").join(classes, "class")
+    shared = stored(shared.where("region < other").select("shingle"), "recurring-shingles")
+    kept = _keep_recurring(spark.sparkContext.broadcast(_filter_bits(shared, FILTER_BITS)))
+    rare = prefixes.mapInArrow(kept, "class long, shingles array<long>").select("class", F.explode("shingles").alias("shingle"))
+    sized = rare.join(shared, "shingle").join(classes, "class")
     sized = sized.withColumn("band", F.explode(size_bands(F.col("size"), percent)))
     sized = stored(sized.select("shingle", "band", "class", "node", "size"), "shared-shingles")
     shared = sized.groupBy("shingle", "band").agg(F.min("class").alias("region"), F.max("class").alias("other"))
@@ -308,7 +329,7 @@ def _possible_members(members: DataFrame, outlines: DataFrame, percent: int, reg
 
 def _region_links(source: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links between classes of each part of each region."""
-    kept = source.sparkSession.sparkContext.broadcast(_filter_bits(members, FILTER_BITS))
+    kept = source.sparkSession.sparkContext.broadcast(_filter_bits(members.select(F.xxhash64("node")), FILTER_BITS))
     wanted = members.select("class").distinct()
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
