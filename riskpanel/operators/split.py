@@ -10,6 +10,7 @@ the global order distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,18 +55,23 @@ def holdout_split(customers: DataFrame, fractions: Sequence[float] = (0.8, 0.5),
     )
 
 
+def share_of(fraction: float, n: int) -> int:
+    """floor(fraction * n) of the fraction as written, free of binary rounding (0.7 of 90 is 63)."""
+    return int(Decimal(str(fraction)) * n)
+
+
 def ordered_split(customers: DataFrame, fraction: float = 0.7) -> DataFrame:
     """First floor(fraction * n) customers in identifier (byte) order train, the rest test."""
     scan = ordered_scan(customers.select(KEY), [], [F.col(KEY).asc()])
     n = customers.count()
-    cut = int(fraction * n)
+    cut = share_of(fraction, n)
     return scan.select(KEY, F.col("position").cast("long"), (F.col("position") <= F.lit(cut)).alias("is_train"))
 
 
 def exact_subsample(customers: DataFrame, fraction: float = 0.3, seed: int = 42) -> DataFrame:
     """Exactly floor(fraction * n) distinct customers, the first ones in seeded-hash order."""
     n = customers.count()
-    take = int(fraction * n)
+    take = share_of(fraction, n)
     base = customers.select(KEY, seeded_hash(F.col(KEY), seed).alias("_h"))
     scan = ordered_scan(base, [], [F.col("_h").asc(), F.col(KEY).asc()])
     return scan.filter(F.col("position") <= F.lit(take)).select(KEY)

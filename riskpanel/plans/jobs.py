@@ -212,7 +212,7 @@ def preprocess_feature_vector(spark: SparkSession, data_dir: str, min_count: int
         F.transform(F.array_sort(F.collect_list(F.struct("feature", "code"))), lambda s: s["code"].cast("double")).alias("cat")
     )
     raw = read_table(spark, data_dir, "card_statements").dropDuplicates([STATEMENT_ID])
-    text = tf.tfidf(raw, STATEMENT_ID, ["src_file"])
+    text = tf.tfidf(raw, STATEMENT_ID, ["src_file"], fitted_on=train)
     vocab = sorted(r["term"] for r in text.select("term").distinct().collect())
     tx = text.select(STATEMENT_ID, F.col("term").alias("feature"), F.lit("tfidf").alias("stat"), F.col("tf_idf").alias("value"))
     tvec = fx.long_to_array(tx.withColumnRenamed(STATEMENT_ID, KEY), [f"{t}_tfidf" for t in vocab], fill=0.0).withColumnRenamed(KEY, STATEMENT_ID)

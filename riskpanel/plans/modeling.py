@@ -214,7 +214,7 @@ def model_persist_reload(spark: SparkSession, data_dir: str, out: str | None = N
     params = [{p.name: v for p, v in m.extractParamMap().items() if isinstance(v, (int, float, str, bool))} for m in models]
     spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").write.mode("overwrite").text(f"{path}/params")
     fresh = spark.newSession()
-    loaded = [GBTClassificationModel.load(f"{path}/fold={i}") for i in range(len(models))]
+    loaded = [GBTClassificationModel.read().session(fresh).load(f"{path}/fold={i}") for i in range(len(models))]
     back = json.loads(fresh.read.text(f"{path}/params").first()[0])
     if back != json.loads(json.dumps(params, sort_keys=True)):
         raise RuntimeError("reloaded parameters differ from the saved ones")

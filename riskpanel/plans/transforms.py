@@ -86,11 +86,12 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, data_dir: str, cols=INTERACTION_COLUMNS) -> DataFrame:
-    """Products of chosen baseline features; only the measures they name are aggregated."""
+    """Products of chosen baseline features; only the columns they name are aggregated."""
     p = panel(spark, data_dir)
     spec = panel_spec(p)
     wanted = {c.rsplit("_", 1)[0] for c in cols}
-    sub = PanelSpec(features=tuple(m for m in spec.measures if m in wanted), categorical=())
+    named = tuple(c for c in spec.features if c in wanted)
+    sub = PanelSpec(features=named, categorical=tuple(c for c in spec.categorical if c in named))
     long = fx.baseline_features(p.select(KEY, "S_2", STATEMENT_ID, *sub.features), sub)
     wide = fx.pivot_features(long, list(cols))
     return enc.interactions(wide, list(cols))
