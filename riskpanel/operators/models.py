@@ -34,7 +34,7 @@ KEY = "customer_ID"
 GBT_BASELINE = {"maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.6", "maxIter": 9999}
 # Early stopping: MLlib stops at the first round whose held-out loss improves by less
 # than this share of the loss (it has no patience window).
-VALIDATION_TOL = 0.01
+VALIDATION_TOL = 0.001
 
 
 def feature_columns(long: DataFrame) -> list[str]:
