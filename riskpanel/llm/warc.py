@@ -173,7 +173,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
         return pa.RecordBatch.from_arrays(columns, ["name", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"])
 
-    return paths.repartition("path").mapInArrow(read, RECORD)
+    # The rows are tiny but stand for whole files; a stated number keeps them apart.
+    return paths.repartition(max(1, paths.count()), "path").mapInArrow(read, RECORD)
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
