@@ -157,8 +157,8 @@ def _filter_bits(hashes: DataFrame, bits: int) -> np.ndarray:
     words = hashes.select(F.pmod(name, F.lit(bits)).alias("place")).groupBy(F.expr("place div 64").alias("word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
     packed = np.zeros(bits // 64, np.int64)
-    found = words.toPandas()
-    packed[found["word"]] = found["bits"]
+    found = words.toArrow()  # columns, where rows would take the driver many times the memory
+    packed[found["word"].to_numpy()] = found["bits"].to_numpy()
     return packed
 
 
@@ -269,14 +269,14 @@ def near_duplicate_groups(
         source.mapInArrow(_describe, "doc_id long, n_shingles long, class long, shingle long, seen long"), "shingles"
     )
     common = described.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    common = common.orderBy(F.desc("seen")).limit(COMMON).toPandas()
-    shingles = common["shingle"].to_numpy(np.int64).view(np.uint64)
+    common = common.orderBy(F.desc("seen")).limit(COMMON).toArrow()
+    shingles = common["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     rows = described.where("shingle is null").select("doc_id", "n_shingles", "class")
     classes = rows.where("doc_id is not null and class is not null").groupBy("class")
     classes = classes.agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"), F.first("n_shingles").alias("size"))
 
-    rarest = _rarest(shingles[order], common["seen"].to_numpy(np.int64)[order], percent)
+    rarest = _rarest(shingles[order], common["seen"].to_numpy().astype(np.int64)[order], percent)
     rare = stored(source.where("doc_id is not null").mapInArrow(rarest, "class long, shingles array<long>, outline binary"), "rare-shingles")
     outlines, prefixes = rare.select("class", "outline"), rare.select("class", "shingles")
     rare = rare.select("class", F.explode("shingles").alias("shingle"))
