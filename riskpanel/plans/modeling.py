@@ -71,17 +71,27 @@ def fit_gbt_folds(spark: SparkSession, data_dir: str, regression: bool = False,
 # --------------------------------------------------------------------------- cross-validated trees
 
 
+def keep_cross_validation(oof: DataFrame, models, path: str) -> DataFrame:
+    """Write out-of-fold scores, fitted models and the risk metric per fold and pooled below ``path``; return the scores."""
+    spark = oof.sparkSession
+    oof.write.mode("overwrite").parquet(f"{path}/oof")
+    for i, model in enumerate(models):
+        model.write().overwrite().save(f"{path}/models/{i}")
+    oof = spark.read.parquet(f"{path}/oof")
+    ml.fold_metrics(oof).write.mode("overwrite").parquet(f"{path}/metrics")
+    return oof
+
+
 def gbt_classifier_cv_oof(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Five-fold boosted-tree classifier: out-of-fold probability per labelled customer, written with its key."""
-    oof, _, _, _ = fit_gbt_folds(spark, data_dir)
-    path = out or scratch_path(spark, "oof")
-    oof.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Five-fold boosted-tree classifier: out-of-fold probability per labelled customer, kept with models and metrics."""
+    oof, models, _, _ = fit_gbt_folds(spark, data_dir)
+    return keep_cross_validation(oof, models, out or scratch_path(spark, "classifier-folds"))
 
 
-def gbt_regressor_cv_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    oof, _, _, _ = fit_gbt_folds(spark, data_dir, regression=True)
-    return oof
+def gbt_regressor_cv_oof(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Five-fold boosted-tree regressor: out-of-fold score per labelled customer, kept with models and metrics."""
+    oof, models, _, _ = fit_gbt_folds(spark, data_dir, regression=True)
+    return keep_cross_validation(oof, models, out or scratch_path(spark, "regressor-folds"))
 
 
 def fold_average_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
