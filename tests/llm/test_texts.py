@@ -176,3 +176,17 @@ def test_mixing_reaches_its_targets(spark):
     assert rated.where("rate < 0 or rate is null").count() == 0
     lifted = mixing.fit_mixture(described, model)
     assert described.where(lifted.rate(F.col("posteriors")) < 1).count() == 0
+
+
+def described_domains(spark, rows):
+    """Made-up documents of 100 tokens with the given posteriors, each repeated."""
+    data = [(100, list(map(float, p))) for p, n in rows for _ in range(n)]
+    model = mixing.DomainModel([f"d{i}" for i in range(len(rows[0][0]))], [], [])
+    return spark.createDataFrame(data, "tokens int, posteriors array<double>").coalesce(2), model
+
+
+def test_mixing_keeps_every_document_of_overlapping_domains(spark):
+    described, model = described_domains(spark, [((1, 0), 90), ((0.1, 0.9), 10)])
+    mixture = mixing.fit_mixture(described, model)
+    rates = [r[0] for r in described.select(mixture.rate(F.col("posteriors"))).collect()]
+    assert min(rates) >= 1 and max(rates) > 1.5
