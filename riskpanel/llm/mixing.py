@@ -199,13 +199,13 @@ def copies(rate: Column, *key: str) -> Column:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to read each document so that small languages get more weight.
+    """How often to read each document so that small sources get more weight.
 
-    Returns ``doc_id``, ``tokens``, ``posteriors`` by language in alphabetical
+    Returns ``doc_id``, ``tokens``, ``posteriors`` by source in alphabetical
     order, the fitted ``rate``, and ``copies``, the whole number of readings.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = learn_domains(docs)
+    model = learn_domains(docs, domain="source")
     described = stored(with_posteriors(docs.select("doc_id", "text"), model), "posteriors")
     rate = fit_mixture(described, model).rate(F.col("posteriors"))
     return described.withColumn("rate", rate).withColumn("copies", copies(F.col("rate"), "doc_id"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskpanel.llm import jaccard, language, licences, mixing, quality, sentencepiece, toxicity
 from riskpanel.llm.components import connected_components
 from riskpanel.llm.words import WHITESPACE, word_blocks
@@ -190,3 +191,16 @@ def test_mixing_keeps_every_document_of_overlapping_domains(spark):
     mixture = mixing.fit_mixture(described, model)
     rates = [r[0] for r in described.select(mixture.rate(F.col("posteriors"))).collect()]
     assert min(rates) >= 1 and max(rates) > 1.5
+
+
+def test_mixing_balances_sources(spark, tmp_path):
+    """Both sources are of one language."""
+    rows = [(i, "river stone light green " * 25, "en", "large") for i in range(90)]
+    rows += [(i, "table seven walks under " * 25, "en", "small") for i in range(90, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rates = {r["doc_id"]: r["rate"] for r in mixing.mixed_documents(spark, str(tmp_path)).collect()}
+    assert len(rates) == 100 and rates[95] > 1.5 > rates[5] >= 1
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns
+    assert mixed.select("doc_id").distinct().count() == 100 and mixed.where("source = 'small'").count() > 15
