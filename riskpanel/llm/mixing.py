@@ -15,7 +15,7 @@ its text alone.
 * Without any labelled row every rate is 1.
 * Repeated rows are mixed separately; an empty table gives an empty result.
 * Where texts do not tell the domains apart, targets may be out of reach; the
-  rates then come as near as they can.
+  rates then come as near as they can, and ``Mixture.gaps`` says how near.
 """
 
 from __future__ import annotations
@@ -86,11 +86,16 @@ def smoothed_targets(tokens: Mapping[str, float], power: float = SMOOTHING) -> d
 
 @dataclass
 class Mixture:
-    """Fitted rates as a function of domain posteriors."""
+    """Fitted rates as a function of domain posteriors.
+
+    ``gaps`` has for each domain the tokens it gets beyond its target, as a
+    share of all tokens aimed at; below 0 if it gets too few.
+    """
 
     model: DomainModel
     pulls: list[float] = field(default_factory=list)
     least: float = 0.0
+    gaps: dict[str, float] = field(default_factory=dict)
 
     def rate(self, posteriors: Column) -> Column:
         """1 and the pull of each domain by its posterior, held at the least rate."""
@@ -169,6 +174,7 @@ def fit_mixture(described: DataFrame, model: DomainModel, weights: Mapping[str,
         pulls = pulls + size * step
         gains = before - after > 1e-10 * abs(before)
     mixture.pulls = pulls.tolist()
+    mixture.gaps = dict(zip(model.domains, ((tokens - aims()) / aims().sum()).tolist(), strict=True))
     return mixture
 
 

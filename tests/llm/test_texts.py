@@ -186,11 +186,23 @@ def described_domains(spark, rows):
     return spark.createDataFrame(data, "tokens int, posteriors array<double>").coalesce(2), model
 
 
+def test_mixing_separates_overlapping_domains(spark):
+    described, model = described_domains(spark, [((0.6, 0.4), 50), ((0.4, 0.6), 50)])
+    mixture = mixing.fit_mixture(described, model, {"d0": 0.45, "d1": 0.55})
+    rate = mixture.rate(F.col("posteriors"))
+    got = described.agg(*(F.sum(rate * F.col("tokens") * F.get("posteriors", F.lit(i))) for i in range(2))).first()
+    assert list(got) == pytest.approx([4500, 5500], rel=0.002)
+    assert all(abs(gap) < 0.001 for gap in mixture.gaps.values())
+    missed = mixing.fit_mixture(described, model, {"d0": 0.2, "d1": 0.8})
+    assert missed.gaps["d0"] > 0.1 and missed.gaps["d1"] < -0.05
+
+
 def test_mixing_keeps_every_document_of_overlapping_domains(spark):
     described, model = described_domains(spark, [((1, 0), 90), ((0.1, 0.9), 10)])
     mixture = mixing.fit_mixture(described, model)
     rates = [r[0] for r in described.select(mixture.rate(F.col("posteriors"))).collect()]
     assert min(rates) >= 1 and max(rates) > 1.5
+    assert all(abs(gap) < 0.001 for gap in mixture.gaps.values())
 
 
 def test_mixing_balances_sources(spark, tmp_path):
