@@ -39,7 +39,7 @@ STEADINESS = 1e-7
 
 def words(text: Column) -> Column:
     """One row for each word of a text, at least one for each text."""
-    return F.explode_outer(F.split(F.lower(text), " "))
+    return F.explode_outer(F.split(F.lower(text), r"\s+"))
 
 
 def word_bucket(word: Column) -> Column:

@@ -216,3 +216,9 @@ def test_mixing_balances_sources(spark, tmp_path):
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.columns == docs.columns
     assert mixed.select("doc_id").distinct().count() == 100 and mixed.where("source = 'small'").count() > 15
+
+
+def test_mixing_counts_words_between_any_blanks(spark):
+    docs = documents(spark, ["one two three", "one\ntwo\nthree", " one\ttwo \r\n three\n"], ["en"] * 3)
+    described = mixing.with_posteriors(docs, mixing.learn_domains(docs))
+    assert {r["tokens"] for r in described.collect()} == {3}
