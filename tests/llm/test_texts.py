@@ -93,6 +93,13 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark):
+    docs = documents(spark, [*ODD, "the cat and the dog"])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [4, 5, 6, 7, 8, 9, 9]
+
+
 def test_quality_learns_and_scores_odd_texts(spark):
     rng = random.Random(5)
     good = [" ".join(rng.choices(["river", "stone", "walks", "under", "light", "green"], k=40)) + "." for _ in range(150)]
