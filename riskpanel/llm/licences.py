@@ -48,6 +48,8 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
     "unlicense": "This is [free and unencumbered software] released into the public domain",
 }
+#: Licences that their key phrase names by itself; the others need much of the notice around it too.
+NAMED = {"agpl-3.0", "apache-2.0", "cc-by-4.0", "cc-by-sa-4.0", "gpl-2.0", "gpl-3.0", "lgpl", "mpl-2.0"}
 LEAST_SHARE = 0.5
 
 WORD = re.compile(r"[a-z0-9]+")
@@ -128,7 +130,9 @@ class LicenceIndex:
             same = inside & (numbers[np.clip(places, 0, len(numbers) - 1)] == template.words)
             weights = self.rarity[template.words]
             share = same @ weights / weights.sum()
-            good = same[:, template.mandatory].all(axis=1) & (share >= LEAST_SHARE)
+            good = same[:, template.mandatory].all(axis=1)
+            if template.label not in NAMED:
+                good &= share >= LEAST_SHARE
             if good.any():
                 rows = rows[good]
                 first = np.maximum(starts[good] + same[good].argmax(axis=1), 0)

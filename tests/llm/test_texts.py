@@ -160,6 +160,13 @@ def test_licences_at_all_places(spark):
     assert "gpl-3.0" in {x["label"] for x in rows[1]["licences"]}
 
 
+def test_named_licences_need_no_notice(spark):
+    texts = ["See the GNU Lesser General Public License.", "GNU Affero General Public License", "free and unencumbered software"]
+    found = licences.scan_licences(documents(spark, texts), licences.LicenceIndex())
+    rows = {r["doc_id"]: [x["label"] for x in r["licences"]] for r in found.collect()}
+    assert rows[0] == ["lgpl"] and rows[1] == ["agpl-3.0"]
+
+
 def test_pieces_agree_and_come_back(spark):
     path = sentencepiece.default_model_path()
     texts = [*ODD, " leading", "trailing ", "two  spaces   three", "new\n\nlines\t", "a ▁ marker"]
