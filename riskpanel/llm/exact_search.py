@@ -10,6 +10,7 @@ annuli can still hold a better vector, and within them which strips of vectors.
 * Unusable vectors (see ``clean_vectors``) take no part.
 * Ties go to the smaller id; a query with fewer candidates gets all of them.
 * Many equal vectors share one distance; their annulus is cut by id.
+* A query whose row is repeated is searched once; repeated rows all count as candidates.
 * An empty table gives an empty result.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm.vectors import (
-    BLOCK_QUERIES, BLOCK_ROWS, STRIP, best_pairs, clean_vectors, found_table, matrix, ranked, search_blocks,
+    BLOCK_QUERIES, BLOCK_ROWS, STRIP, best_pairs, clean_vectors, found_table, matrix, ranked, search_blocks, single_queries,
 )
 from riskpanel.session import stored
 
@@ -91,7 +92,7 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int, block_r
     places = F.broadcast(vectors.sparkSession.createDataFrame(places, "pivot int, ring long, annulus int, cuts int"))
     rows = keyed.join(places, ["pivot", "ring"])
     rows = rows.select("vec_id", "vector", "away", (F.col("annulus") + F.pmod(F.xxhash64("vec_id"), F.col("cuts"))).cast("int").alias("annulus"))
-    queries = rows.where(is_query)
+    queries = single_queries(rows.where(is_query))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -10,6 +10,7 @@ many it takes is measured on the sample.
 * Ties go to the smaller id.  A query looks into further parts until they hold
   at least as many vectors as it wants.
 * Large parts are dealt to several tasks, so many equal vectors do no harm.
+* A query whose row is repeated is searched once; repeated rows all count as candidates.
 * An empty table gives an empty result.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm.vectors import (
-    BLOCK_QUERIES, BLOCK_ROWS, best_pairs, clean_vectors, found_table, matrix, ranked, search_blocks,
+    BLOCK_QUERIES, BLOCK_ROWS, best_pairs, clean_vectors, found_table, matrix, ranked, search_blocks, single_queries,
 )
 from riskpanel.session import stored
 
@@ -159,7 +160,7 @@ def approximate_inner_products(vectors: DataFrame, is_query: Column, k: int, sam
                 copied = batch.take(pa.array(query)).set_column(2, "part", pa.array(part, pa.int32()))
                 yield copied.append_column("cut", pa.array(np.arange(len(part)) - first, pa.int32()))
 
-    queries = filed.where(is_query)
+    queries = single_queries(filed.where(is_query))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     routed = queries.mapInArrow(route, "vec_id long, vector array<double>, part int, cut int").withColumn("block", block)

@@ -33,6 +33,12 @@ def clean_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     return rows
 
 
+def single_queries(queries: DataFrame) -> DataFrame:
+    """Each ``vec_id`` once; of rows that differ, the one with the smallest vector."""
+    others = F.struct("vector", *(c for c in queries.columns if c not in ("vec_id", "vector")))
+    return queries.groupBy("vec_id").agg(F.min(others).alias("_row")).select("vec_id", "_row.*")
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     if isinstance(column, pa.ChunkedArray):

@@ -49,6 +49,14 @@ def test_learned_partitions_recall(spark, vectors):
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
+@pytest.mark.parametrize("search", [exact_search.largest_inner_products, learned_partitions.approximate_inner_products])
+def test_repeated_queries_are_searched_once(spark, search):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(12)]
+    table = spark.createDataFrame([*rows, rows[0], rows[0], rows[11]], "vec_id long, embedding array<double>")
+    found = search(clean_vectors(table), F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 11), (0, 11), (0, 10), (0, 9), (0, 8)]
+
+
 def test_balanced_parts_have_room_limits():
     rows = np.random.default_rng(4).normal(size=(400, 6))
     part = learned_partitions.balanced_parts(rows, learned_partitions.neighbour_graph(rows, 10), 8)
