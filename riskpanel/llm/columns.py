@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Bytes of text that a worker handles, and sends back, at a time.
+SLICE_BYTES = 2 << 20
+
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether CRC-32 of the id as text leaves the remainder ``fold``; false for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def unused_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, or ``name`` behind underscores where a column already has it."""
+    lowered = {t.lower() for t in taken}
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
+def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``most`` bytes in the first column each; every row is whole."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        begun = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, begun + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def with_text_columns(
-    docs: DataFrame, text: str, compute: Callable[[pa.Array], list[pa.Array]], added: str, keep_text: bool = True
+    docs: DataFrame, text: str, compute: Callable[..., list[pa.Array]], added: str, keep_text: bool = True, inputs: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes of each batch of texts, in place of columns of the same names.
+    """Add the columns that ``compute`` makes of some megabytes of texts, in place of columns of the same names.
 
-    ``added`` declares them in SQL.  The text column itself is left out unless
-    ``keep_text`` is set, which spares sending it back from the workers.
+    ``added`` declares them in SQL.  ``compute`` gets the texts and then the
+    ``inputs``.  The text column itself is left out unless ``keep_text`` is
+    set, which spares sending it back from the workers.
     """
     new = StructType.fromDDL(added)
     carried = [f for f in docs.schema if f.name not in new.names and (keep_text or f.name != text)]
     names = [f.name for f in carried]
+    given = 1 + len(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(names.index(n) + 1) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, *compute(batch.column(0))], [*names, *new.names])
+        for whole in batches:
+            for batch in slices(whole):
+                columns = [batch.column(i + given) for i in range(len(names))]
+                yield pa.RecordBatch.from_arrays([*columns, *compute(*batch.columns[:given])], [*names, *new.names])
+            del whole, batch, columns
+            pa.default_memory_pool().release_unused()
 
-    chosen = docs.select(F.col(text).cast("string").alias("_text"), *(F.col(f"`{n}`") for n in names))
+    chosen = docs.select(
+        F.col(text).cast("string").alias("_text"), *(c.alias(f"_input{i}") for i, c in enumerate(inputs)), *(F.col(f"`{n}`") for n in names)
+    )
     return chosen.mapInArrow(run, StructType([*carried, *new.fields]))
