@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Bytes of text that a worker handles, and sends back, at a time.
-SLICE_BYTES = 2 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
@@ -20,6 +19,14 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker that waits for its next task would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim is not None:
+        trim(0)
+
+
 def unused_name(name: str, taken: Sequence[str]) -> str:
     """``name``, or ``name`` behind underscores where a column already has it."""
     lowered = {t.lower() for t in taken}
@@ -28,21 +35,19 @@ def unused_name(name: str, taken: Sequence[str]) -> str:
     return name
 
 
-def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with about ``most`` bytes in the first column each; every row is whole."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    first = 0
-    while first < batch.num_rows:
-        begun = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, begun + most, "right")))
-        yield batch.slice(first, last - first)
-        first = last
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers some megabytes at a time, unless the session has a limit of its own.
+
+    Spark's own default counts rows alone, and ten thousand long texts can fill a worker's memory.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
 def with_text_columns(
     docs: DataFrame, text: str, compute: Callable[..., list[pa.Array]], added: str, keep_text: bool = True, inputs: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes of some megabytes of texts, in place of columns of the same names.
+    """Add the columns that ``compute`` makes of each batch of texts, in place of columns of the same names.
 
     ``added`` declares them in SQL.  ``compute`` gets the texts and then the
     ``inputs``.  The text column itself is left out unless ``keep_text`` is
@@ -54,13 +59,13 @@ def with_text_columns(
     given = 1 + len(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                columns = [batch.column(i + given) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*columns, *compute(*batch.columns[:given])], [*names, *new.names])
-            del whole, batch, columns
-            pa.default_memory_pool().release_unused()
+        for batch in batches:
+            columns = [batch.column(i + given) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays([*columns, *compute(*batch.columns[:given])], [*names, *new.names])
+            batch = columns = None
+            release_memory()
 
+    limit_batches(docs.sparkSession)
     chosen = docs.select(
         F.col(text).cast("string").alias("_text"), *(c.alias(f"_input{i}") for i, c in enumerate(inputs)), *(F.col(f"`{n}`") for n in names)
     )

@@ -28,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.llm.columns import limit_batches, release_memory
 from riskpanel.llm.components import connected_components
 from riskpanel.llm.words import WHITESPACE, shingle_sets, word_blocks
 from riskpanel.session import stored
@@ -47,6 +48,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]
         ids = batch.column(0).to_pylist()
         for block in word_blocks(batch.column(1), WHITESPACE):
             yield from zip(ids[block.first_row :], shingle_sets(block, SHINGLE_WORDS), strict=False)
+        batch = ids = block = None
+        release_memory()
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -73,6 +76,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(shingles), pa.array(seen)], names)
         rows.clear()
         span.clear()
+        release_memory()
 
     held, done = 0, set()
     for doc_id, shingles in _sets(batches):
@@ -264,6 +268,7 @@ def near_duplicate_groups(
     * Repeated ids are treated as further texts of the same document.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     described = stored(
         source.mapInArrow(_describe, "doc_id long, n_shingles long, class long, shingle long, seen long"), "shingles"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskpanel.llm.columns import in_fold, with_text_columns
+from riskpanel.llm.columns import in_fold, limit_batches, release_memory, with_text_columns
 
 PROFILE_SIZE = 400
 MERGE_AT = 4_000_000
@@ -84,6 +84,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         merge(lang)
     for lang, (codes, counts) in totals.items():
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes)), codes, counts], ["lang", "gram", "n"])
+    totals.clear()
+    release_memory()
 
 
 def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> pd.DataFrame:
@@ -92,6 +94,7 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
     Counts cover every labelled row.  The result has at most ``PROFILE_SIZE``
     rows a language, so it is small enough for every task to hold.
     """
+    limit_batches(labelled.sparkSession)
     counts = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
         .select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))

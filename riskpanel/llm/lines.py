@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.llm.columns import slices, unused_name, with_text_columns
+from riskpanel.llm.columns import limit_batches, unused_name, with_text_columns
 from riskpanel.session import stored
 
 BLANKS = b" \t\n\v\f\r"
@@ -42,7 +42,7 @@ def long_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_
     """Hash and place of every line of at least ``min_chars`` characters, A-Z lower-cased and without blanks at its ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in batches:
             hashes, rows, places = [], [], []
             for row, value in enumerate(batch.column(0).to_pylist()):
                 for place, line in enumerate((value or b"").split(b"\n")):
@@ -58,6 +58,7 @@ def long_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_
                 ["high", "low", "doc", "text_hash", "line"],
             )
 
+    limit_batches(docs.sparkSession)
     doc, text_hash = document_keys(docs, text, doc_id)
     return docs.select(docs[text].cast("string").cast("binary").alias("text"), doc.alias("doc"), text_hash.alias("text_hash")).mapInArrow(run, LINES)
 
