@@ -10,17 +10,14 @@ from __future__ import annotations
 
 import json
 import random
-import re
 import time
-from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +27,6 @@ from riskpanel.spec import MISSING_SENTINEL
 
 KEY = "customer_ID"
 
-# Boosted-tree settings of the baseline default model.
-GBT_BASELINE = {"maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.6", "maxIter": 9999}
-# Early stopping: MLlib stops at the first round whose held-out loss improves by less
-# than this share of the loss (it has no patience window).
-VALIDATION_TOL = 0.001
-
 
 def feature_columns(long: DataFrame) -> list[str]:
     """Sorted wide names '<feature>_<stat>' of a long feature table, target rows excluded (bounded by the feature list)."""
@@ -55,43 +46,25 @@ def positive_probability(col: str = "probability") -> F.Column:
     return vector_to_array(F.col(col))[1]
 
 
-def gbt_classifier(params: dict | None = None, seed: int = 42) -> GBTClassifier:
-    p = {**GBT_BASELINE, **(params or {})}
-    return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, validationTol=VALIDATION_TOL, **p)
-
-
-def gbt_regressor(params: dict | None = None, seed: int = 42) -> GBTRegressor:
-    p = {**GBT_BASELINE, **(params or {})}
-    return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, validationTol=VALIDATION_TOL, **p)
-
-
 def cross_validate_oof(
     data: DataFrame, make: Callable[[], Estimator], k: int = 5, score: Callable[[DataFrame], F.Column] | None = None
 ):
-    """Fit one model per fold on the other folds (the held-out fold drives early stopping only).
+    """Fit one model per fold on the other folds.
 
     ``data`` has customer_ID, features, label and fold.  Returns the out-of-fold
     scores (customer_ID, fold, target, oof_pred) and the fitted models.
     """
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
+        raise ValueError("cross-validation needs labelled customers in at least two folds")
     models, parts = [], []
-    for f in range(k):
-        if not sizes.get(f) or sizes.get(f) == sum(sizes.values()):
-            continue  # an empty fold holds no customer out; a fold holding everyone leaves nothing to fit
-        flagged = data.withColumn("_is_val", F.col("fold") == f)
-        est = make()
-        if est.hasParam("validationIndicatorCol"):
-            est = est.copy({est.getParam("validationIndicatorCol"): "_is_val"})
-            model = est.fit(flagged)
-        else:
-            model = est.fit(flagged.filter(~F.col("_is_val")))
+    for f in (f for f in range(k) if f in sizes):  # a fold without customers has nobody to score
+        model = make().fit(data.filter(F.col("fold") != f))
         models.append(model)
         held = model.transform(data.filter(F.col("fold") == f))
         s = score(held) if score else (positive_probability() if "probability" in held.columns else F.col("prediction"))
         parts.append(held.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int").alias("target"), s.alias("oof_pred")))
-    if not parts:
-        raise ValueError("cross-validation needs labelled customers in at least two folds")
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
@@ -105,32 +78,6 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
     return risk_metric(scored.unionByName(pooled))
 
 
-def average_scores(models: Sequence, data: DataFrame, probability: bool = True) -> DataFrame:
-    """Mean of the models' scores in one pass over ``data`` (each model scores each row once)."""
-    out, cols = data, []
-    for i, m in enumerate(models):
-        m = m.copy()
-        m.setPredictionCol(f"_pred{i}")
-        if probability:
-            m.setProbabilityCol(f"_prob{i}")
-            m.setRawPredictionCol(f"_raw{i}")
-            cols.append(vector_to_array(F.col(f"_prob{i}"))[1])
-        else:
-            cols.append(F.col(f"_pred{i}"))
-        out = m.transform(out)
-    mean = sum(cols, F.lit(0.0)) / F.lit(float(len(cols)))
-    return out.select(KEY, mean.alias("prediction"))
-
-
-_SPLIT = re.compile(r"If \(feature (\d+) ")
-
-
-def split_counts(model, columns: Sequence[str]) -> Counter:
-    """Number of tree splits on each feature across the ensemble (from the model's tree description)."""
-    counts = Counter(int(i) for i in _SPLIT.findall(model.toDebugString))
-    return Counter({columns[i]: n for i, n in counts.items()})
-
-
 def logistic_score(wide: DataFrame, bias: float, weights: dict[str, float], fill: float = MISSING_SENTINEL) -> F.Column:
     """1 / (1 + exp(-(b + sum w * x))) with missing inputs set to ``fill``."""
     z = F.lit(float(bias))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.scalar import clip
+from riskpanel.operators import boosting as bt
 from riskpanel.operators import encode as enc
 from riskpanel.operators import ensemble as ens
 from riskpanel.operators import features as fx
@@ -119,14 +120,14 @@ def default_model_training_job(spark: SparkSession, data_dir: str, out: str | No
     feats.orderBy(KEY).write.mode("overwrite").parquet(f"{out}/baseline")
     long = spark.read.parquet(f"{out}/baseline")
     data, matrix, cols = md.training_matrix(long)
-    oof, models = ml.cross_validate_oof(data, lambda: ml.gbt_classifier())
+    oof, models = bt.out_of_fold(data)
     oof.write.mode("overwrite").parquet(f"{out}/oof")
     ml.fold_metrics(spark.read.parquet(f"{out}/oof")).write.mode("overwrite").parquet(f"{out}/metrics")
     per_fold, top = md.importance_tables(models, cols)
     spark.createDataFrame(per_fold, "fold int, feature string, splits long").write.mode("overwrite").parquet(f"{out}/split_counts")
     spark.createDataFrame(top, "rank int, feature string, importance double, folds_used int").write.mode("overwrite").parquet(f"{out}/top_features")
     template = read_table(spark, data_dir, "score_template").select(KEY).distinct()
-    scored = ml.average_scores(models, template.join(matrix, KEY).filter(F.col("features").isNotNull()))
+    scored = bt.scored(template.join(matrix, KEY), models)
     final = template.join(scored, KEY, "left")
     write_csv(final.orderBy(KEY), f"{out}/submission")
     return spark.read.schema("customer_ID string, prediction double").option("header", True).csv(f"{out}/submission")
@@ -147,15 +148,15 @@ def pseudo_label_retrain_job(spark: SparkSession, data_dir: str, out: str | None
     labelled = ml.model_matrix(extended.drop("source"), cols).filter(F.col("label").isNotNull())
     folds = sp.stratified_kfold(labelled.select(KEY, F.col("label").cast("int").alias("target")), 2, 6474)
     data = labelled.join(folds.select(KEY, "fold"), KEY)
-    _, models = ml.cross_validate_oof(data, lambda: ml.gbt_classifier(), k=2)
+    _, models = bt.out_of_fold(data)
     for i, m in enumerate(models):
-        m.write().overwrite().save(f"{out}/models/fold={i}")
+        m.save(spark, f"{out}/models/fold={i}")
     template = read_table(spark, data_dir, "score_template").select(KEY).distinct()
     feats = md.baseline_long(spark, data_dir).join(template, KEY, "left_semi")
     tmatrix = ml.model_matrix(feats, cols)
     preds = None
     for i, m in enumerate(models):
-        s = m.transform(tmatrix).select(F.lit(f"fold{i}").alias("model"), KEY, clip(ml.positive_probability()).alias("prediction"))
+        s = bt.scored(tmatrix, [m]).select(F.lit(f"fold{i}").alias("model"), KEY, clip(F.col("prediction")).alias("prediction"))
         preds = s if preds is None else preds.unionByName(s)
     blends = {
         "mean_pred": ens.mean_ensemble(preds, template).select(KEY, "prediction"),

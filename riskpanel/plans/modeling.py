@@ -8,17 +8,16 @@ scoring customers.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.scalar import clip
+from riskpanel.operators import boosting as bt
 from riskpanel.operators import ensemble as ens
 from riskpanel.operators import features as fx
 from riskpanel.operators import models as ml
@@ -30,6 +29,7 @@ from riskpanel.plans.statements import panel, panel_spec, run_denoise_ingest
 from riskpanel.session import materialize, scratch_path
 from riskpanel.sources.predictions import oof_scores, submissions
 from riskpanel.sources.tables import read_table, table_path
+from riskpanel.spec import MISSING_SENTINEL
 
 KEY = "customer_ID"
 
@@ -60,11 +60,10 @@ def template_matrix(spark: SparkSession, data_dir: str, matrix: DataFrame) -> Da
     return _template(spark, data_dir).join(matrix, KEY, "left")
 
 
-def fit_gbt_folds(spark: SparkSession, data_dir: str, regression: bool = False, params: dict | None = None):
-    long = baseline_long(spark, data_dir)
-    data, matrix, cols = training_matrix(long)
-    make = (lambda: ml.gbt_regressor(params)) if regression else (lambda: ml.gbt_classifier(params))
-    oof, models = ml.cross_validate_oof(data, make)
+def fit_gbt_folds(spark: SparkSession, data_dir: str, settings: bt.Settings = bt.Settings()):
+    """Five-fold boosted trees on the baseline features, each stopped by its held-out fold."""
+    data, matrix, cols = training_matrix(baseline_long(spark, data_dir))
+    oof, models = bt.out_of_fold(data, settings)
     return oof, models, matrix, cols
 
 
@@ -76,7 +75,7 @@ def keep_cross_validation(oof: DataFrame, models, path: str) -> DataFrame:
     spark = oof.sparkSession
     oof.write.mode("overwrite").parquet(f"{path}/oof")
     for i, model in enumerate(models):
-        model.write().overwrite().save(f"{path}/models/{i}")
+        model.save(spark, f"{path}/models/{i}")
     oof = spark.read.parquet(f"{path}/oof")
     ml.fold_metrics(oof).write.mode("overwrite").parquet(f"{path}/metrics")
     return oof
@@ -90,14 +89,14 @@ def gbt_classifier_cv_oof(spark: SparkSession, data_dir: str, out: str | None =
 
 def gbt_regressor_cv_oof(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Five-fold boosted-tree regressor: out-of-fold score per labelled customer, kept with models and metrics."""
-    oof, models, _, _ = fit_gbt_folds(spark, data_dir, regression=True)
+    oof, models, _, _ = fit_gbt_folds(spark, data_dir, bt.Settings(loss=bt.SQUARED))
     return keep_cross_validation(oof, models, out or scratch_path(spark, "regressor-folds"))
 
 
 def fold_average_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     _, models, matrix, _ = fit_gbt_folds(spark, data_dir)
     tmpl = template_matrix(spark, data_dir, matrix)
-    scored = ml.average_scores(models, tmpl.filter(F.col("features").isNotNull()))
+    scored = bt.scored(tmpl, models)
     return _template(spark, data_dir).join(scored, KEY, "left")
 
 
@@ -106,7 +105,7 @@ def importance_tables(models, cols) -> tuple[list[tuple], list[tuple]]:
     per_fold = []
     totals: dict[str, list[int]] = {}
     for f, m in enumerate(models):
-        for feat, n in ml.split_counts(m, cols).items():
+        for feat, n in m.split_counts(cols).items():
             per_fold.append((f, feat, n))
             totals.setdefault(feat, []).append(n)
     ranked = sorted(((sum(v) / len(v), feat, len(v)) for feat, v in totals.items()), key=lambda t: (-t[0], t[1]))
@@ -217,21 +216,46 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_persist_reload(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the fold models with parameters as JSON, reload them in a new session, score both ways."""
-    _, models, matrix, _ = fit_gbt_folds(spark, data_dir)
+    settings = bt.Settings()
+    _, models, matrix, _ = fit_gbt_folds(spark, data_dir, settings)
     path = out or scratch_path(spark, "fold_models")
     for i, m in enumerate(models):
-        m.write().overwrite().save(f"{path}/fold={i}")
-    params = [{p.name: v for p, v in m.extractParamMap().items() if isinstance(v, (int, float, str, bool))} for m in models]
-    spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").write.mode("overwrite").text(f"{path}/params")
+        m.save(spark, f"{path}/fold={i}")
+    spark.createDataFrame([(json.dumps(asdict(settings)),)], "params string").write.mode("overwrite").text(f"{path}/params")
     fresh = spark.newSession()
-    loaded = [GBTClassificationModel.read().session(fresh).load(f"{path}/fold={i}") for i in range(len(models))]
-    back = json.loads(fresh.read.text(f"{path}/params").first()[0])
-    if back != json.loads(json.dumps(params, sort_keys=True)):
+    loaded = [bt.BoostedTrees.load(fresh, f"{path}/fold={i}") for i in range(len(models))]
+    if bt.Settings(**json.loads(fresh.read.text(f"{path}/params").first()[0])) != settings:
         raise RuntimeError("reloaded parameters differ from the saved ones")
-    tmpl = template_matrix(spark, data_dir, matrix).filter(F.col("features").isNotNull())
-    saved = ml.average_scores(models, tmpl).withColumnRenamed("prediction", "prediction_saved")
-    reloaded = ml.average_scores(loaded, tmpl).withColumnRenamed("prediction", "prediction_reloaded")
-    return saved.join(reloaded, KEY)
+    tmpl = template_matrix(spark, data_dir, matrix)
+    saved = bt.scored(tmpl, models).withColumnRenamed("prediction", "prediction_saved")
+    return saved.join(bt.scored(tmpl, loaded).withColumnRenamed("prediction", "prediction_reloaded"), KEY)
+
+
+def ready_matrix(table: DataFrame) -> DataFrame:
+    """``customer_ID``, ``features`` and, where there is a target, ``label`` of ready-made features; missing values become -127."""
+    names = [c for c in table.columns if c not in (KEY, "target")]
+    values = F.array(*(F.coalesce(F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)), F.lit(float(MISSING_SENTINEL))) for c in names))
+    label = [F.col("target").cast("double").alias("label")] if "target" in table.columns else []
+    return table.select(KEY, array_to_vector(values).alias("features"), *label)
+
+
+def gbt_early_stopping_patience(
+    spark: SparkSession, data_dir: str, patience: int = 100, max_rounds: int = 9_999, seed: int = 42, out: str | None = None
+) -> DataFrame:
+    """Boost trees on four fifths of the customers until the others' loss stands still, and report every round's losses.
+
+    The model, cut back to its best round, and the held-out customers'
+    predictions are written below ``out``.
+    """
+    data = ready_matrix(read_table(spark, data_dir, "train_features"))
+    parts = sp.holdout_split(data.select(KEY), (0.8,), seed)
+    data = data.join(parts.select(KEY, F.col("is_train").cast("int").alias("fold")), KEY)
+    (found,) = bt.boost(data, [0], bt.Settings(patience=patience, max_rounds=max_rounds, seed=seed))
+    path = out or scratch_path(spark, "early-stopping")
+    found.model.save(spark, f"{path}/model")
+    bt.scored(data.where("fold = 0"), [found.model]).write.mode("overwrite").parquet(f"{path}/heldout")
+    rows = [(*losses, losses[0] == found.best_round) for losses in found.losses]
+    return spark.createDataFrame(rows, "round int, train_loss double, heldout_loss double, is_best boolean")
 
 
 # Search space of the boosted-tree tuning: integer, log-scale, uniform, categorical and conditional parameters.
