@@ -7,9 +7,12 @@ fresh folders under the shared checkpoint location or to given paths.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.functions.scalar import clip
 from riskpanel.operators import ensemble as ens
 from riskpanel.operators import metrics as mx
 from riskpanel.operators.clean import clean_labels
@@ -205,3 +208,43 @@ def extend_training_set(spark: SparkSession, data_dir: str, out: str | None = No
     if expected != got:
         raise RuntimeError(f"extended training table has {got} rows, expected {expected}")
     return back
+
+
+# --------------------------------------------------------------------------- blend weights and calibration
+
+BLENDED_MODELS = {"w_01": "oof_01_gbdt_depth4", "w_04": "oof_04_leafwise", "w_05": "oof_05_attention_net"}
+
+
+def blend_weight_search(spark: SparkSession, data_dir: str, step: int = 5, out: str | None = None) -> DataFrame:
+    """Risk metric of every blend of three models whose weights are multiples of ``step`` percent; the best is saved as JSON.
+
+    All blends are ordered and measured together.  Only customers with a label
+    and a score by all three models count.
+    """
+    names = list(BLENDED_MODELS)
+    triples = [(a, b, 100 - a - b) for a in range(0, 101, step) for b in range(0, 101 - a, step)]
+    grid = spark.createDataFrame([(f"{w[0]}-{w[1]}", *w) for w in triples], "model string, " + ", ".join(f"{n} int" for n in names))
+    scores = labelled_oof(spark, data_dir).where(~F.isnan("prediction") & F.col("model").isin(*BLENDED_MODELS.values()))
+    one = [F.max(F.when(F.col("model") == model, F.col("prediction"))).alias(f"p_{name}") for name, model in BLENDED_MODELS.items()]
+    blends = scores.groupBy("customer_ID", "target").agg(*one).dropna()
+    blends = blends.withColumn(names[0], F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))))
+    blends = blends.withColumn(names[1], F.explode(F.sequence(F.lit(0), 100 - F.col(names[0]), F.lit(step))))
+    blends = blends.withColumn(names[2], 100 - F.col(names[0]) - F.col(names[1]))
+    blended = sum((F.col(n) * F.col(f"p_{n}") for n in names), F.lit(0.0)) / 100
+    metric = mx.risk_metric(blends.select("customer_ID", "target", F.concat_ws("-", *names[:2]).alias("model"), F.round(blended, 9).alias("prediction")))
+    rows = grid.join(metric, "model", "left").select(*names, F.round("metric", 9).alias("metric")).collect()  # one for each triple
+    best = max((r for r in rows if r["metric"] is not None), key=lambda r: (r["metric"], r[0], r[1]), default=None)
+    if best is not None:
+        weights = json.dumps({BLENDED_MODELS[n]: best[n] / 100 for n in names})
+        spark.createDataFrame([(weights,)], "weights string").coalesce(1).write.mode("overwrite").text(out or scratch_path(spark, "blend-weights"))
+    schema = ", ".join(f"{n} int" for n in names) + ", metric double, is_best boolean"
+    return spark.createDataFrame([(*r, r is best) for r in rows], schema)
+
+
+def score_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed default rates by score decile of each model.
+
+    Non-defaulters were drawn one in twenty, so each stands for twenty in all rates.
+    """
+    scores = labelled_oof(spark, data_dir).where(~F.isnan("prediction")).withColumn("prediction", clip(F.col("prediction")))
+    return mx.calibration(scores)

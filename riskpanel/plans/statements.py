@@ -155,3 +155,21 @@ def statement_upsert_merge(spark: SparkSession, data_dir: str, cutoff: str = "20
     once = write_version(upsert(current, batch, STATEMENT_ID), f"{out}/v1")
     twice = write_version(upsert(once, batch, STATEMENT_ID), f"{out}/v2")
     return panel_long(twice, PanelSpec.from_schema(twice.schema))
+
+
+def load_delivery_folders(spark: SparkSession, folders: list[str], schema, out: str) -> DataFrame:
+    """Read all delivery folders as one table, write it to ``out``, and report what each folder of origin brought.
+
+    Nothing is validated or de-duplicated: every delivered row counts.
+    """
+    read_raw_statements(spark, folders, schema).write.mode("overwrite").parquet(out)
+    rows = spark.read.schema(schema).parquet(out)
+    folder = F.when(F.col("src_file").contains("/"), F.regexp_replace("src_file", r"(?s)/[^/]*\z", "")).otherwise("")
+    return rows.groupBy(folder.alias("folder")).agg(
+        F.count_distinct("src_file").alias("files"),
+        F.count("*").alias("rows"),
+        F.count_distinct(STATEMENT_ID).alias("statements"),
+        F.count_distinct("customer_ID").alias("customers"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+    )

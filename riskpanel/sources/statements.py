@@ -43,9 +43,9 @@ def schema_from_dictionary(dictionary: DataFrame) -> T.StructType:
     return raw_statement_schema([(r["feature"], r["raw_type"]) for r in rows])
 
 
-def read_raw_statements(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read statement files under ``path`` with the declared schema (Parquet or headed CSV)."""
+def read_raw_statements(spark: SparkSession, path: str | list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read statement files under one or several folders as one table with the declared schema (Parquet or headed CSV)."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
         return reader.option("header", True).option("enforceSchema", False).csv(path)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
