@@ -35,9 +35,9 @@ from riskpanel.session import stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-SPAN = 4_000_000  # shingles that one task counts at a time
+SPAN = 1_000_000  # shingles that one task counts at a time
 COMMON = 1 << 17  # most frequent shingles known to every task; sets an order only, never a result
-REGION_SHINGLES = 4_000_000  # shingles that one task holds of each part of a region
+REGION_SHINGLES = 2_000_000  # shingles that one task holds of each part of a region
 FILTER_BITS = 1 << 26
 SMALL_CELL = 64
 
@@ -86,7 +86,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done.add(name)
             span.append(shingles)
             held += len(shingles)
-        if held > SPAN or len(rows) > SPAN // 10:
+        if held > SPAN or len(rows) > SPAN // 4:
             yield from flush()
             held, done = 0, set()
     if rows:
@@ -247,6 +247,8 @@ def _link_part(percent: int):
         offsets = column.offsets.to_numpy()
         sets = np.split(column.flatten().to_numpy(), (offsets - offsets[0])[1:-1])
         pairs = link_region(sets, percent)
+        column = sets = None
+        release_memory()
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[a], "b": nodes[b]})
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskpanel.llm.columns import in_fold, limit_batches, release_memory, with_text_columns
 
 PROFILE_SIZE = 400
-MERGE_AT = 4_000_000
+MERGE_AT = 1_000_000
 UNKNOWN = "und"
 
 

@@ -30,7 +30,8 @@ from riskpanel.llm.columns import with_text_columns
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 50_000
+THREADS = 2  # of each worker; more of them cost memory and gain nothing, as every core has a worker
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
@@ -120,6 +121,7 @@ class PieceCodec:
     def __init__(self, data: bytes):
         import sentencepiece
 
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the first batch is encoded
         self.model = PieceModel(data)
         self.backend = self.model.tokenizer()
         self.normaliser = self.model.normaliser()
@@ -146,7 +148,7 @@ class PieceCodec:
             new = list(set().union(*cut))
         ids = [x.ids for x in self.backend.encode_batch_fast(new, add_special_tokens=False)]
         if self.plain:  # the original adds the first marker by itself
-            expected = self.original.encode([x[1:].replace(SPACE, " ") for x in new]) if new else []
+            expected = self.original.encode([x[1:].replace(SPACE, " ") for x in new], num_threads=THREADS) if new else []
             self.differing.update(x for x, a, b in zip(new, ids, expected, strict=True) if a != b and x != SPACE)
         self.known.update((x, np.array(i, np.int32).tobytes()) for x, i in zip(new, ids, strict=True))
         found = []
