@@ -147,6 +147,9 @@ def integer_std(c: Column) -> Column:
 
 def unpivot(df: DataFrame, cols: Sequence[str], keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Columns to (feature, value DOUBLE) rows, keeping ``keep``; ``names`` renames the features."""
+    if not cols:
+        nothing = df.select(*[F.col(f"`{k}`") for k in keep], F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value"))
+        return nothing.where(F.lit(False))
     names = list(names or cols)
     parts = ", ".join(f"'{n}', CAST(`{c}` AS DOUBLE)" for n, c in zip(names, cols))
     return df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(cols)}, {parts}) AS (feature, value)")

@@ -28,3 +28,8 @@ def test_terms_come_from_the_fitted_documents_only(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a"), (3, "a c")], "doc long, text string")
     found = transform.tfidf(docs, "doc", ["text"], max_df=1.0, fitted_on=docs.where("doc < 3"))
     assert {(r["doc"], r["term"]) for r in found.collect()} == {(1, "a"), (1, "b"), (2, "a"), (3, "a")}
+
+
+def test_interactions_of_categoricals_alone(spark, data_root):
+    rows = transforms.interaction_features(spark, f"{data_root}/sf0.001", ("B_30_count", "B_38_count"))
+    assert {r["term"] for r in rows.select("term").distinct().collect()} >= {"B_30_count*B_38_count"}
