@@ -16,19 +16,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.scalar import clip
 from riskpanel.operators import boosting as bt
-from riskpanel.operators import ensemble as ens
 from riskpanel.operators import features as fx
 from riskpanel.operators import models as ml
 from riskpanel.operators import split as sp
 from riskpanel.operators import transform as tf
-from riskpanel.operators.metrics import risk_metric
-from riskpanel.plans.predictions import _lines, _template, write_csv
-from riskpanel.plans.statements import panel, panel_spec, run_denoise_ingest
+from riskpanel.plans.predictions import _lines, _template
+from riskpanel.plans.statements import panel, panel_spec
 from riskpanel.session import materialize, scratch_path
 from riskpanel.sources.predictions import oof_scores, submissions
-from riskpanel.sources.tables import read_table, table_path
+from riskpanel.sources.tables import read_table
 from riskpanel.spec import MISSING_SENTINEL
 
 KEY = "customer_ID"
