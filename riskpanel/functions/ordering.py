@@ -56,6 +56,11 @@ def at_last_row(c: Column, ordk: Column) -> Column:
 # --------------------------------------------------------------------------- ranks
 
 
+def value_ranges(rows: int, rows_in_each: int = 2_000_000) -> int:
+    """Number of value ranges (``buckets``) that keeps each range of a ranking near ``rows_in_each`` rows."""
+    return 1 + rows // rows_in_each
+
+
 def cumulative_counts(df: DataFrame, group_cols: list[str], value_col: str, buckets: int = 1) -> DataFrame:
     """Per group and distinct non-null value: ``_cnt`` (rows with it), ``_below`` (rows with smaller values), ``_n``.
 

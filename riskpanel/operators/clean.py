@@ -77,8 +77,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def denoise(valid: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One ``select``: parse the date, code D_63/D_64, quantise every other feature to float."""
+def denoise(valid: DataFrame, spec: PanelSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One ``select``: parse the date, code D_63/D_64, quantise every other feature to float; ``keep`` stays as it is."""
     cols = [F.col(KEY), parsed_date(F.col(DATE)).alias(DATE), F.col(STATEMENT_ID).cast("long").alias(STATEMENT_ID)]
     for c in spec.features:
         if c == "D_63":
@@ -88,7 +88,7 @@ def denoise(valid: DataFrame, spec: PanelSpec) -> DataFrame:
             cols.append(code.cast("tinyint").alias(c))
         else:
             cols.append(denoise_value(F.col(c)).cast("float").alias(c))
-    return valid.select(*cols)
+    return valid.select(*cols, *keep)
 
 
 def denoised_panel(raw: DataFrame, spec: PanelSpec | None = None) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.functions.ordering import value_ranges
 from riskpanel.functions.scalar import year_month
 from riskpanel.operators import features as fx
+from riskpanel.operators.drift import feature_drift
+from riskpanel.operators.exact_ranks import exact_month_rank_features
 from riskpanel.plans.statements import panel, panel_spec
 from riskpanel.session import scratch_path
 from riskpanel.sources.tables import read_table
@@ -65,6 +68,22 @@ def month_rank_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.month_rank_feature_set(p, panel_spec(p))
 
 
+def exact_month_rank_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-rank features whose every value is the exact number of quantisation steps."""
+    p = panel(spark, data_dir)
+    statements = read_table(spark, data_dir, "card_statements").count()
+    return exact_month_rank_features(p, panel_spec(p), value_ranges(statements))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing shares and stability index of every feature between labelled customers and those still to be scored."""
+    labelled = _labels(spark, data_dir).select(KEY, F.lit(True).alias("is_train"))
+    waiting = read_table(spark, data_dir, "score_template").select(KEY, F.lit(False).alias("is_train"))
+    periods = labelled.unionByName(waiting).groupBy(KEY).agg(F.max("is_train").alias("is_train"))
+    p = panel(spark, data_dir)
+    return feature_drift(p.join(periods, KEY), panel_spec(p))
+
+
 def last3_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     return fx.last3_feature_sets(p, panel_spec(p))

@@ -18,7 +18,7 @@ from riskpanel.operators import metrics as mx
 from riskpanel.operators.clean import clean_labels
 from riskpanel.plans.statements import panel
 from riskpanel.session import scratch_path
-from riskpanel.sources.predictions import oof_scores, scan_predictions, submissions
+from riskpanel.sources.predictions import SUBMISSION_PREFIX, oof_scores, scan_predictions, submissions
 from riskpanel.sources.tables import read_table
 
 # Weights of the two-model weighted blend (model name -> weight).
@@ -56,6 +56,45 @@ def prediction_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_predictions(_lines(spark, data_dir)).select("model", "kind", "customer_ID", "prediction")
 
 
+def check_submissions(lines: DataFrame, template: DataFrame) -> DataFrame:
+    """One row per prediction file: how its customers and scores agree with the template, and whether it is accepted.
+
+    Lines merge by file and customer first, so repeated lines cost nothing
+    later.  Only missing, unknown or unscored customers reject a file.
+    """
+    wanted = template.count()
+    stray = F.col("unnamed_index").isNotNull()
+    score = F.max(F.col("prediction").cast("double"))
+    merged = lines.groupBy("src_file", "customer_ID").agg(F.count(F.lit(1)).alias("_n"), score.alias("_p"), F.max(stray).alias("_stray"))
+    known, p = F.col("_known").isNotNull(), F.col("_p")
+    found = merged.join(template.select("customer_ID", F.lit(True).alias("_known")), "customer_ID", "left").groupBy("src_file").agg(
+        F.sum("_n").alias("lines"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated"),
+        F.count_if(~known).alias("unknown"),
+        (F.lit(wanted) - F.count_if(known)).cast("long").alias("missing"),
+        F.count_if(known & (p.isNull() | F.isnan(p))).alias("unscored"),
+        F.count_if(known & ~F.isnan(p) & ((p < 0) | (p > 1))).alias("outside"),
+        F.max("_stray").alias("stray_index"),
+    )
+    return found.withColumn("accepted", (F.col("missing") == 0) & (F.col("unknown") == 0) & (F.col("unscored") == 0))
+
+
+def prediction_file_check_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check every submission file before it may vote or be blended.
+
+    Below ``out``: the ``report``, the ``accepted`` predictions with one line
+    per customer between 0 and 1, and the lines of ``rejected`` files unchanged.
+    """
+    out = out or scratch_path(spark, "prediction-check")
+    lines = _lines(spark, data_dir).where(F.col("src_file").startswith(SUBMISSION_PREFIX))
+    check_submissions(lines, _template(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    good = lines.join(report.where("accepted"), "src_file", "left_semi").dropDuplicates(["src_file", "customer_ID"])
+    good.select("src_file", "customer_ID", clip(F.col("prediction")).alias("prediction")).write.mode("overwrite").parquet(f"{out}/accepted")
+    lines.join(report.where("not accepted"), "src_file", "left_semi").select(lines.columns).write.mode("overwrite").parquet(f"{out}/rejected")
+    return report
+
+
 def strip_prediction_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite files that carry a stray index column without it, one folder per file under ``out``."""
     lines = _lines(spark, data_dir)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from riskpanel.operators import encode as enc
 from riskpanel.operators import features as fx
+from riskpanel.operators import fill
 from riskpanel.operators import transform as tf
 from riskpanel.plans.statements import panel, panel_spec
+from riskpanel.session import scratch_path
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import KEY, STATEMENT_ID, PanelSpec
 
 INTERACTION_COLUMNS = ("P_2_mean", "D_39_mean", "B_1_mean", "B_2_mean", "R_1_mean")
+MODE_FILLED = ("B_30_last", "B_38_last", "D_63_last", "D_64_last")
 
 
 def _labels(spark, data_dir) -> DataFrame:
@@ -106,3 +109,23 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     merged = tf.merge_feature_blocks(p, panel_spec(p), _labels(spark, data_dir))
     return tf.standard_scale(merged)
+
+
+def fill_missing_features_job(spark: SparkSession, data_dir: str, strategies: dict[str, str] | None = None, out: str | None = None) -> DataFrame:
+    """Learn fill values from the training features and fill both feature tables with them.
+
+    Features without a strategy take their mean, codes in ``MODE_FILLED`` their
+    mode.  Below ``out``: the saved ``fill_values``, and the filled ``train``
+    and ``score`` tables with one column per feature.
+    """
+    out = out or scratch_path(spark, "filled-features")
+    train = read_table(spark, data_dir, "train_features")
+    chosen = {c: "mode" if c in MODE_FILLED else "mean" for c in train.columns if c not in (KEY, "target")} | (strategies or {})
+    fill.fit_fill_values(train, chosen).write.mode("overwrite").parquet(f"{out}/fill_values")
+    values = fill.fill_map(spark.read.parquet(f"{out}/fill_values"))
+    cells = None
+    for part, table in (("train", train), ("score", read_table(spark, data_dir, "score_features"))):
+        fill.fill_features(table, values).write.mode("overwrite").parquet(f"{out}/{part}")
+        mine = fill.filled_cells(table, values, KEY).select(F.lit(part).alias("part"), KEY, "feature", "value", "imputed")
+        cells = mine if cells is None else cells.unionByName(mine)
+    return cells
