@@ -31,6 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 KNOWN_WORDS = 50_000
+TEXTS_AT_ONCE = 64  # encoded words take far more memory than their text until their ids are copied
 THREADS = 2  # of each worker; more of them cost memory and gain nothing, as every core has a worker
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
@@ -185,8 +186,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", keep_tex
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         pieces, ids, counts, parity, round_trip = codec(data), [np.empty(0, np.int32)], [], [], []
-        for first in range(0, len(texts), 256):
-            some = [x or "" for x in texts.slice(first, 256).to_pylist()]
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [x or "" for x in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
             found = pieces.encode(some)
             ids += [x for x, _ in found]
             counts += [len(x) for x, _ in found]
