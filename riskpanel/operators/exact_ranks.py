@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from riskpanel.functions.ordering import average_rank, last_non_null, order_key
-from riskpanel.functions.scalar import QUANTUM, year_month
-from riskpanel.operators.features import SIX, fill_zero_families, measures_long
+from riskpanel.functions.ordering import last_non_null, order_key
+from riskpanel.functions.scalar import QUANTUM
+from riskpanel.operators.features import SIX, fill_zero_families, month_measures, month_ranks, per_entity
 from riskpanel.spec import DATE, KEY, STATEMENT_ID, PanelSpec
 
 STEP, STEP_PARTS = QUANTUM.as_integer_ratio()
@@ -70,17 +70,22 @@ def _statistics(months: pd.Series, last: pd.Series, last_of: pd.Series) -> pd.Se
 def exact_month_rank_features(panel: DataFrame, spec: PanelSpec, buckets: int = 1) -> DataFrame:
     """Exact quantised statistics of each statement's within-month percentile rank ('ym_rank_<m>').
 
-    A customer's statements are merged by month before the shuffle, so a
-    customer with very many of them is no larger than any other; what remains
-    for each customer and measure is one row a month.  ``buckets`` splits the
+    Statements are clustered by customer.  Those of a customer with very many of
+    them are merged by month before the shuffle instead; what remains for each
+    customer and measure is one row a month.  ``buckets`` splits the
     ranking of a month into that many value ranges.
     """
-    filled = fill_zero_families(panel, spec).withColumn("_month", year_month(F.col(DATE)))
-    ranked = average_rank(measures_long(filled, spec, extra=["_month"]), ["feature", "_month"], "value", buckets=buckets)
+    filled = fill_zero_families(panel, spec)
+    ranks = month_ranks(filled, spec, buckets)
+    return per_entity(filled, lambda p, hot: _customer_statistics(month_measures(p, spec).join(ranks, ["feature", "month", "value"], "left")))
+
+
+def _customer_statistics(ranked: DataFrame) -> DataFrame:
+    """Quantised statistics of every customer's ranked values."""
     rank = (F.col("avg_rank") * 2).cast("long")
-    rows = ranked.select(KEY, "feature", "_month", rank.alias("_a"), (F.col("n_values") * 2).alias("_of"), order_key(DATE, STATEMENT_ID).alias("_ord"))
+    rows = ranked.select(KEY, "feature", "month", rank.alias("_a"), (F.col("n_values") * 2).alias("_of"), order_key(DATE, STATEMENT_ID).alias("_ord"))
     a, wide = F.col("_a"), F.col("_a").cast("decimal(19,0)")
-    months = rows.groupBy(KEY, "feature", "_month").agg(
+    months = rows.groupBy(KEY, "feature", "month").agg(
         F.max("_of").alias("of"), F.count(a).alias("n"), F.sum(wide).alias("total"), F.sum(wide * wide).alias("squares"),
         F.min(a).alias("low"), F.max(a).alias("high"),
         last_non_null(a, F.col("_ord")).alias("_last"), F.max(F.when(a.isNotNull(), F.col("_ord"))).alias("_at"),

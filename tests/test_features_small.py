@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.ordering import with_previous
 from riskpanel.operators import features as fx
+from riskpanel.operators.exact_ranks import exact_month_rank_features
 from riskpanel.spec import PanelSpec
 
 SCHEMA = "customer_ID string, S_2 date, statement_id long, x float, B_30 float"
@@ -96,3 +97,20 @@ def test_previous_row_split_by_day_matches_window(spark):
     a = sorted(with_previous(p, "customer_ID", "S_2", "statement_id", ["x"]).collect())
     b = sorted(with_previous(p, "customer_ID", "S_2", "statement_id", ["x"], split_by_day=True).collect())
     assert a == b
+
+
+def test_ranks_within_a_history_shuffle_statements_not_values(spark):
+    panel = _panel(spark)
+    clustered, split = (fx.entity_pct_rank(panel, SPEC, n) for n in (None, 1))
+    plan = clustered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(str, clustered.collect())) == sorted(map(str, split.collect()))
+
+
+def test_month_ranks_are_looked_up_where_the_statements_are(spark):
+    for build in (fx.month_rank_feature_set, exact_month_rank_features):
+        found = build(_panel(spark), SPEC)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hash") == 1
+        stats = _stats(found)
+        assert stats[("a", "ym_rank_x", "min")] == 28.0 and stats[("d", "ym_rank_x", "max")] == 99.0 and stats[("b", "ym_rank_x", "last")] is None
