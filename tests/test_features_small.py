@@ -1,6 +1,7 @@
 """Feature builders on small panels built here, with hand-worked expected values."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,23 @@ def test_previous_row_split_by_day_matches_window(spark):
     assert a == b
 
 
+def test_wide_arrays_take_no_longer_for_each_cell(spark):
+    width = 60_000
+    cells = spark.range(8 * width).select(
+        F.concat(F.lit("c"), (F.col("id") % 8).cast("string")).alias("customer_ID"), F.floor(F.col("id") / 8).cast("string").alias("feature"),
+        F.lit("x").alias("stat"), F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("value"),
+    ).where("feature <> '7'")
+    begun = time.monotonic()
+    found = {r["customer_ID"]: r["values"] for r in fx.long_to_array(cells, [f"{i}_x" for i in range(width)]).collect()}
+    assert time.monotonic() - begun < 30
+    expected = [None if i == 7 or (8 * i + 2) % 3 == 0 else 8.0 * i + 2 for i in range(width)]
+    assert len(found) == 8 and found["c2"] == expected
+    filled = fx.long_to_array(cells.where("feature in ('7', '8')"), ["7_x", "8_x"], fill=-1.0).collect()
+    assert sorted(r["values"] for r in filled)[0] == [-1.0, -1.0]
+    with pytest.raises(Exception, match="several values"):
+        fx.long_to_array(cells.union(cells), ["8_x"]).collect()
+
+
 def test_ranks_within_a_history_shuffle_statements_not_values(spark):
     panel = _panel(spark)
     clustered, split = (fx.entity_pct_rank(panel, SPEC, n) for n in (None, 1))
