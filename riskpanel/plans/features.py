@@ -14,8 +14,9 @@ from riskpanel.functions.scalar import year_month
 from riskpanel.operators import features as fx
 from riskpanel.operators.drift import feature_drift
 from riskpanel.operators.exact_ranks import exact_month_rank_features
+from riskpanel.operators.models import usable_labels
 from riskpanel.plans.statements import panel, panel_spec
-from riskpanel.session import scratch_path
+from riskpanel.session import scratch_path, stored
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import DATE, KEY, STATEMENT_ID
 
@@ -24,17 +25,14 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "default_labels")
 
 
-def write_sorted(df: DataFrame, path: str, key: str = "customer_ID") -> DataFrame:
-    """Write a table globally sorted by ``key`` (a range-partitioned sort) and read it back."""
-    df.orderBy(key).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def baseline_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline features of every panel customer plus label rows, written sorted by customer."""
     p = panel(spark, data_dir)
-    df = fx.baseline_features(p, panel_spec(p), labels=_labels(spark, data_dir))
-    return write_sorted(df, scratch_path(spark, "baseline_features"))
+    arrays, pairs = fx.baseline_arrays(p, panel_spec(p))
+    rows = fx.labelled_rows(stored(arrays, "baseline-arrays"), pairs, usable_labels(_labels(spark, data_dir)))
+    path = scratch_path(spark, "baseline_features")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def lag_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

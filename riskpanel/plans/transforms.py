@@ -13,6 +13,7 @@ from riskpanel.operators import encode as enc
 from riskpanel.operators import features as fx
 from riskpanel.operators import fill
 from riskpanel.operators import transform as tf
+from riskpanel.operators.histories import feature_rows
 from riskpanel.plans.statements import panel, panel_spec
 from riskpanel.session import scratch_path
 from riskpanel.sources.tables import read_table
@@ -107,8 +108,8 @@ def feature_blocks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
-    merged = tf.merge_feature_blocks(p, panel_spec(p), _labels(spark, data_dir))
-    return tf.standard_scale(merged)
+    merged, pairs = tf.merged_arrays(p, panel_spec(p), _labels(spark, data_dir))
+    return feature_rows(tf.standard_scale(merged), pairs, ("split", KEY))
 
 
 def fill_missing_features_job(spark: SparkSession, data_dir: str, strategies: dict[str, str] | None = None, out: str | None = None) -> DataFrame:
