@@ -30,3 +30,14 @@ def test_categorical_distinct_count_plans_no_expand(spark, data_root):
     spec = PanelSpec.from_schema(panel.schema)
     plan = _plan(fx.categorical_stats(panel.repartition("customer_ID"), spec, fx.fit_vocabulary(panel, spec.categorical)))
     assert "Expand" not in plan and "Python" not in plan
+
+
+def test_panel_shuffles_denoised_statements_and_sorts_them_once(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(denoised_panel(spark.read.parquet(f"{data_root}/sf0.001/card_statements.parquet")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1, plan
+    raw = [line for line in plan[: plan.index("Exchange ")].split("\n") if "src_file" in line]
+    assert not raw, raw  # no raw column is left above the exchange
