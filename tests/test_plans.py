@@ -1,7 +1,10 @@
 """Physical-plan properties the feature jobs rely on at scale."""
 
+import pytest
+
 from riskpanel.operators import features as fx
 from riskpanel.operators.clean import denoised_panel
+from riskpanel.plans import modeling
 from riskpanel.spec import PanelSpec
 
 
@@ -41,3 +44,16 @@ def test_panel_shuffles_denoised_statements_and_sorts_them_once(spark, data_root
     assert "Aggregate" not in plan and plan.count("Sort [") == 1, plan
     raw = [line for line in plan[: plan.index("Exchange ")].split("\n") if "src_file" in line]
     assert not raw, raw  # no raw column is left above the exchange
+
+
+def test_merged_matrix_reads_a_stored_panel(spark, data_root, monkeypatch):
+    seen = []
+
+    def merged(panel, spec, labels):
+        seen.append(_plan(panel))
+        raise InterruptedError
+
+    monkeypatch.setattr(modeling.tf, "merged_arrays", merged)
+    with pytest.raises(InterruptedError):
+        modeling.scaled_vectors(spark, f"{data_root}/sf0.001")
+    assert "Exchange" not in seen[0], seen  # the statements are not cleaned again for each pass
