@@ -4,7 +4,7 @@ import pytest
 
 from riskpanel.operators import features as fx
 from riskpanel.operators.clean import denoised_panel
-from riskpanel.plans import modeling
+from riskpanel.plans import modeling, predictions
 from riskpanel.spec import PanelSpec
 
 
@@ -57,3 +57,10 @@ def test_merged_matrix_reads_a_stored_panel(spark, data_root, monkeypatch):
     with pytest.raises(InterruptedError):
         modeling.scaled_vectors(spark, f"{data_root}/sf0.001")
     assert "Exchange" not in seen[0], seen  # the statements are not cleaned again for each pass
+
+
+def test_extended_training_set_uses_the_features_given(spark, data_root, monkeypatch):
+    features = modeling.baseline_arrays(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(predictions, "panel", lambda *_: pytest.fail("the features were given"))
+    extended = predictions.extend_training_set(spark, f"{data_root}/sf0.001", features=features)
+    assert extended.where("source = 'train'").count() > 0
