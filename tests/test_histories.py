@@ -2,12 +2,15 @@
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from riskpanel.operators import features as fx
+from riskpanel.operators import histories
 from riskpanel.operators import transform as tf
-from riskpanel.operators.histories import Histories
+from riskpanel.operators.histories import Block, Histories
 from riskpanel.spec import PanelSpec
 
 SPEC = PanelSpec(features=("S_3", "B_1", "B_30"), categorical=("B_30",))
@@ -45,3 +48,31 @@ def test_deviation_of_large_whole_numbers_is_exact():
     values = np.array([[3e9, 3e9 + 1, 3e9 + 2, 5.0, np.nan]])
     found = Histories(values, np.array([0, 3]), np.ones(5, bool)).std()
     assert found[0, 0] == 1.0 and math.isnan(found[0, 1])
+
+
+def _batches(keys, columns, rows):
+    rng = np.random.default_rng(3)
+    table = pa.table({"key": keys} | {f"x{i}": rng.integers(0, 9, len(keys)).astype(float) for i in range(columns)})
+    return table.to_batches(max_chunksize=rows)
+
+
+def test_histories_are_complete_whatever_the_batches():
+    keys = [None] * 3 + ["a"] * 8 + ["b"] + ["c"] * 4
+    for rows in (1, 2, 3, 5, 16):
+        found = [(t["key"].to_pylist(), s.tolist()) for t, s in histories.complete_histories(iter(_batches(keys, 0, rows)))]
+        assert sum((k for k, _ in found), []) == keys
+        assert [k[i] for k, s in found for i in s] == [None, "a", "b", "c"]
+
+
+def test_a_long_history_takes_little_more_memory_than_its_statements(monkeypatch):
+    names = tuple(f"x{i}" for i in range(60))
+    block = Block(names, names, ("mean", "std", "last", "nunique"), quantised=True)
+    ((table, starts),) = histories.complete_histories(iter(_batches(["a"] * 50_000, 60, 10_000)))
+    args = block, table, starts, np.arange(50_000), np.ones(50_000, bool)
+    whole = histories._values(*args)[0]
+    monkeypatch.setattr(histories, "CELLS", 100_000)
+    tracemalloc.start()
+    found, _ = histories.block_values(*args)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < table.nbytes / 2 and (found == whole).all()
