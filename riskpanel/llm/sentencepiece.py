@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from riskpanel.llm.columns import with_text_columns
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
-KNOWN_WORDS = 50_000
+KNOWN_WORDS = 300_000  # of each worker, about 60 MB; a word that is no longer known is encoded again, by both libraries
 TEXTS_AT_ONCE = 64  # encoded words take far more memory than their text until their ids are copied
 THREADS = 2  # of each worker; more of them cost memory and gain nothing, as every core has a worker
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
@@ -151,7 +152,7 @@ class PieceCodec:
         if self.plain:  # the original adds the first marker by itself
             expected = self.original.encode([x[1:].replace(SPACE, " ") for x in new], num_threads=THREADS) if new else []
             self.differing.update(x for x, a, b in zip(new, ids, expected, strict=True) if a != b and x != SPACE)
-        self.known.update((x, np.array(i, np.int32).tobytes()) for x, i in zip(new, ids, strict=True))
+        self.known.update((x, array("i", i).tobytes()) for x, i in zip(new, ids, strict=True))
         found = []
         for text, words in zip(texts, cut, strict=True):
             same = self.differing.isdisjoint(words) if self.plain else None

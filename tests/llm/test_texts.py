@@ -236,3 +236,13 @@ def test_mixing_counts_words_between_any_blanks(spark):
     docs = documents(spark, ["one two three", "one\ntwo\nthree", " one\ttwo \r\n three\n"], ["en"] * 3)
     described = mixing.with_posteriors(docs, mixing.learn_domains(docs))
     assert {r["tokens"] for r in described.collect()} == {3}
+
+
+def test_words_stay_known_in_a_large_vocabulary():
+    with open(sentencepiece.default_model_path(), "rb") as file:
+        pieces = sentencepiece.PieceCodec(file.read())
+    texts = [" ".join(f"w{i}" for i in range(first, first + 1000)) for first in range(0, 80_000, 1000)]  # made-up words
+    for text in texts:
+        pieces.encode([text])
+    assert all(len(ids) and set(pieces.segments(text)) <= pieces.known.keys() for text in texts for ids, _ in pieces.encode([text]))
+    assert len(pieces.known) >= 80_000
